@@ -13,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 _PART, _MID = "__part", "__mid"
 
 
 def with_global_position(df: DataFrame, order: list[Column | str], name: str) -> DataFrame:
     """Add ``name`` = 1-based position of each row in the given total order."""
+    shared_dir(df.sparkSession)
     sorted_rows = (df.orderBy(*order)
                    .withColumn(_PART, F.spark_partition_id())
                    .withColumn(_MID, F.monotonically_increasing_id())

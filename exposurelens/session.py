@@ -40,10 +40,14 @@ def shared_dir(spark: SparkSession) -> str:
     folder). Jobs that persist state write below it, so every executor sees the
     same files and a lost executor never takes state with it.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
+        value = sc.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir to a folder every executor can reach")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
