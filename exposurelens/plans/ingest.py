@@ -39,10 +39,9 @@ def fresh_store(spark: SparkSession, base_dir: str | None, name: str) -> Exposur
 
 
 def _candidates(obs_with_payload: DataFrame, batch_id: int, created_at: Column) -> DataFrame:
-    rows = ev.current_rows(obs_with_payload, created_at, F.col("aggregation"))
     order = upsert.order_key(batch_id + 1, created_at, F.col("_path"),
                              F.col("_pos_a") * F.lit(1_000_000) + F.col("_pos_b"))
-    return rows.withColumn("_ord", order)
+    return ev.current_rows(obs_with_payload, created_at, F.col("aggregation"), order)
 
 
 def ingest_scan_batch(store: ExposureStore, files: DataFrame, sources: DataFrame,
@@ -71,8 +70,8 @@ def ingest_scan_batch(store: ExposureStore, files: DataFrame, sources: DataFrame
     obs = obs.withColumn("payload", ev.canonical_event(obs)).checkpoint()
 
     logged = ev.event_log_rows(obs, now, F.col("aggregation"))
-    fresh = store.new_events(logged).checkpoint()
-    store.append_events(fresh)
+    fresh = store.new_events(logged, batch_id).checkpoint()
+    store.append_events(fresh, batch_id)
 
     fresh_obs = obs.join(fresh.select("event_id"), "event_id", "left_semi").select(
         "*", F.col("path").alias("_path"), F.col("pos_a").alias("_pos_a"),
@@ -153,7 +152,7 @@ def ingest_scan_folder(spark: SparkSession, source: str, *,
 
 
 def _appended(store: ExposureStore) -> DataFrame:
-    return store.spark.read.parquet(store.events_path).drop("event_date")
+    return store.spark.read.parquet(store.events_path).drop("event_date", "batch")
 
 
 def ingest_nmap_scans(spark: SparkSession, source: str, *,
@@ -183,15 +182,14 @@ def ingest_feed_batch(store: ExposureStore, feed: DataFrame, batch_id: int,
     checked = validated_feed(feed).checkpoint()
     valid = checked.where(F.col("accepted"))
     logged = ev.event_log_rows(valid, now)
-    fresh = store.new_events(logged).checkpoint()
+    fresh = store.new_events(logged, batch_id).checkpoint()
     appended = fresh.count()
     if not store.is_committed(batch_id):
-        store.append_events(fresh)
+        store.append_events(fresh, batch_id)
         fresh_valid = (valid.join(fresh.select("event_id"), "event_id", "left_semi")
                        .dropDuplicates(["event_id"]))
-        rows = ev.current_rows(fresh_valid, now).withColumn(
-            "_ord", upsert.order_key(batch_id + 1, F.col("received_at"), F.col("source_file"),
-                                     F.col("line_no")))
+        rows = ev.current_rows(fresh_valid, now, order=upsert.order_key(
+            batch_id + 1, F.col("received_at"), F.col("source_file"), F.col("line_no")))
         prior = store.current()
         snapshot = store.write_snapshot(upsert.fold_touched(prior, rows), batch_id)
         total = checked.count()
@@ -234,3 +232,43 @@ def upsert_current_state(spark: SparkSession, source: str) -> DataFrame:
                         "risk_score", "confidence", "dst_ip", "dst_port", "protocol",
                         "asset_id", "scanner_id", "event_action", "first_seen", "last_seen",
                         "created_at", "updated_at").orderBy("office_id", "exposure_id")
+
+
+# The fold stated in SQL over the stored tables, used to cross-check the job.
+UPSERT_CURRENT_STATE_SQL = """
+WITH arrivals AS (
+  SELECT office_id, exposure_id, exposure_class, status, severity, risk_score, confidence,
+         dst_ip, dst_port, protocol, asset_id, scanner_id, event_action, first_seen, last_seen,
+         created_at, updated_at, 0 AS stage, CAST(NULL AS TIMESTAMPTZ) AS arrived,
+         CAST(NULL AS VARCHAR) AS tiebreak
+  FROM exposures_current
+  UNION ALL
+  SELECT office_id, exposure_id, exposure_class, exposure_status, severity, risk_score,
+         confidence, dst_ip, dst_port, protocol, asset_id, scanner_id, event_action,
+         "timestamp", "timestamp", created_at, NULL, 1, created_at, event_id
+  FROM exposure_events),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY office_id, exposure_id
+                               ORDER BY stage, arrived, tiebreak) AS rn
+  FROM arrivals)
+SELECT office_id, exposure_id,
+       arg_max(exposure_class, rn) FILTER (WHERE exposure_class IS NOT NULL) AS exposure_class,
+       arg_max(status, rn) FILTER (WHERE status IS NOT NULL) AS status,
+       arg_max(severity, rn) FILTER (WHERE severity IS NOT NULL) AS severity,
+       arg_max(risk_score, rn) FILTER (WHERE risk_score IS NOT NULL) AS risk_score,
+       arg_max(confidence, rn) FILTER (WHERE confidence IS NOT NULL) AS confidence,
+       arg_max(dst_ip, rn) FILTER (WHERE dst_ip IS NOT NULL) AS dst_ip,
+       arg_max(dst_port, rn) FILTER (WHERE dst_port IS NOT NULL) AS dst_port,
+       arg_max(protocol, rn) FILTER (WHERE protocol IS NOT NULL) AS protocol,
+       arg_max(asset_id, rn) FILTER (WHERE asset_id IS NOT NULL) AS asset_id,
+       arg_max(scanner_id, rn) FILTER (WHERE scanner_id IS NOT NULL) AS scanner_id,
+       arg_max(event_action, rn) FILTER (WHERE event_action IS NOT NULL) AS event_action,
+       arg_min(first_seen, rn) AS first_seen,
+       arg_max(last_seen, rn) FILTER (WHERE last_seen IS NOT NULL) AS last_seen,
+       arg_min(created_at, rn) AS created_at,
+       CASE WHEN count(*) > 1 THEN arg_max(created_at, rn) FILTER (WHERE stage = 1)
+            ELSE max(updated_at) FILTER (WHERE stage = 0) END AS updated_at
+FROM ranked
+GROUP BY office_id, exposure_id
+ORDER BY office_id, exposure_id
+"""

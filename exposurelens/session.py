@@ -3,7 +3,8 @@
 Every job assumes UTC: scanner times, report cut-offs and calendar days are all
 UTC, so the session time zone is pinned. Adaptive execution is on so that the
 many small report aggregates coalesce their shuffle partitions and skewed joins
-(one hot office) are split at run time.
+(one hot office) are split at run time. Streaming state is kept in RocksDB so
+that a large keyed state spills to local disk instead of the JVM heap.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -81,6 +81,25 @@ def scan_manifest(spark: SparkSession, source: str) -> DataFrame:
     return manifest.orderBy("path_rank")
 
 
+# The manifest stated in SQL, used to cross-check the DataFrame job.
+SCAN_MANIFEST_SQL = r"""
+WITH f AS (
+  SELECT path, length, modification_time,
+         regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder,
+         regexp_extract(path, '[^/]*$', 0) AS file_name
+  FROM scan_files)
+SELECT f.path, f.folder, s.office_id, s.scanner_id,
+       lower(regexp_replace(s.scanner_type, '^\s+|\s+$', '', 'g')) AS scanner_type,
+       CASE WHEN regexp_matches(f.file_name, '^.+\.[^.]*$')
+            THEN regexp_extract(f.file_name, '^(.+)\.[^.]*$', 1) ELSE f.file_name END
+         AS scan_run_id,
+       f.length AS file_size, f.modification_time,
+       CAST(row_number() OVER (ORDER BY f.path) AS INTEGER) AS path_rank
+FROM f LEFT JOIN scan_sources s ON s.folder = f.folder
+ORDER BY f.path
+"""
+
+
 def manifest_of(files: DataFrame, sources: DataFrame) -> DataFrame:
     ctx = with_context(files.select("path", "length", "modification_time"), sources)
     ranked = with_global_position(ctx, [F.col("path")], "path_rank")

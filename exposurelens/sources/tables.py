@@ -60,3 +60,13 @@ def resolve(spark: SparkSession, source: "str | ExposureTables") -> ExposureTabl
     if isinstance(source, ExposureTables):
         return source
     return ExposureTables(spark, source)
+
+
+def stream_path(base_dir: str, name: str) -> str:
+    """A path for the file stream source that matches a table stored as one file or a folder.
+
+    The streaming file source lists a folder or a glob; a one-character glob
+    lets it accept ``<table>.parquet`` whether that is a file or a folder.
+    """
+    path = table_path(base_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from exposurelens.plans import fleet_reports, lookups, office_reports
+from exposurelens.plans import fleet_reports, ingest, lookups, migrate, office_reports
+from exposurelens.sources import scan_files
+from exposurelens.streaming import new_exposure_counts
 
 from .frames import assert_same_rows, duck_rows, spark_rows
 
-MODULES = (fleet_reports, office_reports, lookups)
+MODULES = (fleet_reports, office_reports, lookups, scan_files, ingest, migrate,
+           new_exposure_counts)
 
 
 def _pairs():
