@@ -29,7 +29,7 @@ from ..session import shared_dir
 from ..sources import scan_files as sf
 from ..sources.tables import (EVENT_FEED, MAC_PREFIXES, SCAN_FILES, SCAN_SOURCES,
                               read_table)
-from .store import ExposureStore
+from .store import FILE_KEYS, ExposureStore
 
 
 def fresh_store(spark: SparkSession, base_dir: str | None, name: str) -> ExposureStore:
@@ -63,19 +63,27 @@ def ingest_scan_batch(store: ExposureStore, files: DataFrame, sources: DataFrame
         screened = screened.where(F.col("scanner_type").isin(*scanner_types))
 
     rejects = sf.rejected(screened).checkpoint()
-    store.append_quarantine(sf.quarantine_records(rejects, ingest_time))
+    store.append_quarantine(sf.quarantine_records(rejects, ingest_time), batch_id)
 
-    accepted = screened.where(F.col("error_type").isNull())
+    accepted = (screened.where(F.col("error_type").isNull())
+                .withColumn("file_hash", F.sha2(F.col("content"), 256)))
     obs = ob.route(accepted, prefixes, now)
+    seen = store.ingested_files_before(batch_id)
+    if seen is not None:
+        # Files another batch ingested add nothing; the check runs on parsed
+        # rows, so file contents are never shuffled.
+        obs = obs.join(seen, list(FILE_KEYS), "left_anti")
     obs = obs.withColumn("payload", ev.canonical_event(obs)).checkpoint()
 
     logged = ev.event_log_rows(obs, now, F.col("aggregation"))
-    fresh = store.new_events(logged, batch_id).checkpoint()
+    fresh = logged.dropDuplicates(["event_id"]).checkpoint()
     store.append_events(fresh, batch_id)
+    store.record_files(accepted.select(*FILE_KEYS) if seen is None else
+                       accepted.select(*FILE_KEYS).join(seen, list(FILE_KEYS), "left_anti"),
+                       batch_id)
 
-    fresh_obs = obs.join(fresh.select("event_id"), "event_id", "left_semi").select(
-        "*", F.col("path").alias("_path"), F.col("pos_a").alias("_pos_a"),
-        F.col("pos_b").alias("_pos_b"))
+    fresh_obs = obs.select("*", F.col("path").alias("_path"), F.col("pos_a").alias("_pos_a"),
+                           F.col("pos_b").alias("_pos_b"))
     candidates = _candidates(fresh_obs, batch_id, now)
     prior = store.current()
     folded = upsert.fold_touched(prior, candidates)
