@@ -177,6 +177,15 @@ def ingest_nuclei_scans(spark: SparkSession, source: str, *,
     return _appended(store).orderBy("event_id")
 
 
+def finding_outcomes(spark: SparkSession, source: str, *,
+                     ingest_time: datetime = INGEST_TIME) -> DataFrame:
+    """Per accepted Nuclei file of a folder's tables: what became of its array elements."""
+    files, sources, _ = _scan_inputs(spark, source)
+    screened = sf.screen(files, sources)
+    accepted = screened.where(F.col("error_type").isNull() & (F.col("scanner_type") == "nuclei"))
+    return ob.finding_outcomes(accepted, ts_lit(ingest_time)).orderBy("path")
+
+
 # ------------------------------------------------------------ canonical feed
 
 

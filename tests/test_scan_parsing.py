@@ -235,3 +235,25 @@ def test_mac_spellings_give_one_asset(spark, mac):
     df = spark.createDataFrame([(mac, "x", "10.0.0.1")], "mac string, h string, ip string")
     assert df.select(asset_id(F.col("mac"), F.col("h"), F.col("ip"))).first()[0] == \
         "aid_a9b2ad6f4919c2dd"
+
+
+def test_finding_outcomes_add_up(spark):
+    bad_port = _finding("bad-port", "low", [], "tcp://10.9.0.40:1", "network")
+    bad_port["ip"] = "10.9.0.40"
+    bad_port["_service"] = {"port": "not a number"}
+    findings = NUCLEI_FINDINGS + [
+        "a stray string",  # not an object
+        {"template-id": "no-address", "info": {"severity": "low"}},  # skipped: no address
+        bad_port,  # fails
+        _finding("dup", "low", [], "tcp://10.9.0.41:7000", "network"),
+        _finding("dup", "low", [], "tcp://10.9.0.41:7000", "network"),  # merged into the one above
+    ]
+    files = _files(spark, {"/scans/office-1/nuclei/run-10.json": json.dumps(findings).encode(),
+                           "/scans/office-1/nuclei/run-11.json": b"[]"})
+    accepted = sf.screen(files, _sources(spark)).where(F.col("error_type").isNull())
+    got = {r["path"]: r for r in ob.finding_outcomes(accepted, ts_lit(INGEST)).collect()}
+    busy = got["/scans/office-1/nuclei/run-10.json"]
+    assert (busy["elements"], busy["not_objects"], busy["failed"], busy["skipped"]) == (15, 1, 1, 1)
+    assert (busy["usable"], busy["unique_exposures"], busy["merged"]) == (12, 11, 1)
+    empty = got["/scans/office-1/nuclei/run-11.json"]
+    assert empty["elements"] == 0 and empty["usable"] == 0
