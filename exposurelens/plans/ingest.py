@@ -177,6 +177,20 @@ def ingest_nuclei_scans(spark: SparkSession, source: str, *,
     return _appended(store).orderBy("event_id")
 
 
+def quarantine_scan_files(spark: SparkSession, source: str, *,
+                          quarantined_at: datetime = INGEST_TIME) -> DataFrame:
+    """Record the scan files that cannot be ingested in a fresh store's quarantine table.
+
+    Returns the rejected files (path, size, content hash, reason, scanner type,
+    office); the store's ``quarantined_files`` holds the same files with row
+    ID, message and quarantine time. Ingestion never parses these files.
+    """
+    store = fresh_store(spark, source, "quarantine")
+    rejects = sf.rejected_scan_files(spark, source).checkpoint()
+    store.append_quarantine(sf.quarantine_records(rejects, quarantined_at), 0)
+    return rejects.orderBy("path")
+
+
 def finding_outcomes(spark: SparkSession, source: str, *,
                      ingest_time: datetime = INGEST_TIME) -> DataFrame:
     """Per accepted Nuclei file of a folder's tables: what became of its array elements."""

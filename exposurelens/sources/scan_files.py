@@ -197,7 +197,7 @@ def screen(files: DataFrame, sources: DataFrame) -> DataFrame:
         .otherwise(content_check))
 
 
-def quarantine_scan_files(spark: SparkSession, source: str) -> DataFrame:
+def rejected_scan_files(spark: SparkSession, source: str) -> DataFrame:
     """Scan files that cannot be ingested, with reason, size and content hash."""
     files = spark.read.parquet(f"{source}/scan_files.parquet")
     sources = spark.read.parquet(f"{source}/scan_sources.parquet")
