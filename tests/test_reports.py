@@ -36,3 +36,27 @@ def test_report_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, report, sql):
     result = report(spark, odd_dir)
     _, expected = duck_rows(duck_odd, sql)
     assert_same_rows(spark_rows(result), expected)
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_approximate_median_rank(spark, request, which):
+    """The approximate median sits within 1% of the class size of the middle rank."""
+    folder = request.getfixturevalue(which)
+    got = {r["exposure_class"]: r for r in lookups.dwell_by_class_approx(spark, folder).collect()}
+    rows = spark.read.parquet(f"{folder}/exposures_current.parquet").where(
+        "first_seen IS NOT NULL AND last_seen IS NOT NULL AND last_seen >= first_seen").select(
+        "exposure_class", "first_seen", "last_seen").collect()
+    by_class: dict[str, list[float]] = {}
+    for r in rows:
+        hours = (r["last_seen"] - r["first_seen"]).total_seconds() / 3600
+        by_class.setdefault(r["exposure_class"], []).append(hours)
+    assert set(got) == set(by_class)
+    for klass, hours in by_class.items():
+        hours.sort()
+        n, value = len(hours), got[klass]["approx_median_dwell_hours"]
+        assert got[klass]["exposure_count"] == n
+        assert hours[0] - 1e-9 <= value <= hours[-1] + 1e-9
+        below = sum(h < value - 1e-9 for h in hours)
+        at_most = sum(h <= value + 1e-9 for h in hours)
+        middle = 0.5 * n
+        assert below - 0.01 * n - 1 <= middle <= at_most + 0.01 * n + 1, klass
