@@ -28,10 +28,15 @@ from ..sources.tables import (MAC_PREFIXES, SCAN_FILES, SCAN_SOURCES, read_table
                               stream_path)
 
 
+# The fixed schema of Spark's binary file source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
 def watch_scan_folder(spark: SparkSession, folder: str, *,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Scan files appearing anywhere below ``folder``, as scan-file rows."""
-    reader = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true"))
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return (reader.load(folder).select("path", "modificationTime", "length", "content")

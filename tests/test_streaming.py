@@ -73,3 +73,37 @@ def test_scan_stream_equals_one_batch(spark, small_dir, scratch_dir):
     summaries = si.file_summaries(store)
     assert summaries.count() == len(paths)
     assert store.batches().count() == 2
+
+
+def test_watched_folder_picks_up_new_files(spark, scratch_dir):
+    """Files dropped into scanner folders are ingested once, by the folder stream."""
+    from .test_scan_parsing import NMAP_DOC, _prefixes
+
+    root = os.path.join(scratch_dir, f"watched-{uuid.uuid4().hex[:8]}")
+    nmap_dir = os.path.join(root, "office-1", "nmap")
+    os.makedirs(nmap_dir)
+    folder_uri = "file:" + nmap_dir
+    sources = spark.createDataFrame(
+        [(folder_uri, "office-1", "Office One", None, None, "scn-1", "nmap")],
+        "folder string, office_id string, office_name string, region string, "
+        "network_zone string, scanner_id string, scanner_type string")
+    store = ExposureStore(spark, os.path.join(scratch_dir, f"watch-store-{uuid.uuid4().hex[:8]}"))
+    checkpoint = f"{store.root}/stream-checkpoint"
+
+    def run():
+        files = si.watch_scan_folder(spark, root)
+        si.start_scan_ingest(files, store, sources, _prefixes(spark), checkpoint,
+                             ingest_time=INGEST).awaitTermination()
+
+    with open(os.path.join(nmap_dir, "run-1.xml"), "w") as out:
+        out.write(NMAP_DOC)
+    run()
+    assert store.events().count() == 6
+    with open(os.path.join(nmap_dir, "run-2.xml"), "w") as out:
+        out.write(NMAP_DOC.replace("192.168.1.100", "192.168.1.101")
+                  .replace("00:11:22:33:44:55", "00:11:22:33:44:56"))
+    run()
+    run()
+    assert store.events().count() == 12
+    assert store.current().count() == 12
+    assert store.batches().count() == 2
