@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import measures as m
+from ..functions.stages import materialized
 from ..sources.tables import resolve
 
 AS_OF = m.AS_OF
@@ -514,11 +515,14 @@ SERVICES_WITHOUT_TLS_SQL = _SERVICE_EXPOSURE_SQL.format(cond="service_tls = fals
 
 def _payload_assets(events: DataFrame, as_of: datetime) -> DataFrame:
     """Distinct scanned machines of 30 days, described from each event's payload."""
-    asset = F.from_json(
+    recent = events.where(F.col("timestamp") >= m.days_before(as_of, 30)).select(
+        "asset_id", "raw_payload_json")
+    parsed = materialized(recent, F.from_json(
         F.col("raw_payload_json"),
         "target STRUCT<asset: STRUCT<hostname: STRING, ip: ARRAY<STRING>, os: STRING, "
-        "managed: BOOLEAN>>").getField("target").getField("asset")
-    return (events.where(F.col("timestamp") >= m.days_before(as_of, 30))
+        "managed: BOOLEAN>>").getField("target").getField("asset").alias("_asset"))
+    asset = F.col("_asset")
+    return (parsed
             .select("asset_id",
                     asset.getField("hostname").alias("asset_hostname"),
                     F.try_element_at(asset.getField("ip"), F.lit(1)).alias("asset_ip"),
