@@ -29,7 +29,7 @@ from ..session import shared_dir
 from ..sources import scan_files as sf
 from ..sources.tables import (EVENT_FEED, MAC_PREFIXES, SCAN_FILES, SCAN_SOURCES,
                               read_table)
-from .store import FILE_KEYS, ExposureStore
+from .store import FILE_KEYS, ExposureStore, fold_into
 
 
 def fresh_store(spark: SparkSession, base_dir: str | None, name: str) -> ExposureStore:
@@ -86,14 +86,13 @@ def ingest_scan_batch(store: ExposureStore, files: DataFrame, sources: DataFrame
                            F.col("pos_b").alias("_pos_b"))
     candidates = _candidates(fresh_obs, batch_id, now)
     prior = store.current()
-    folded = upsert.fold_touched(prior, candidates)
-    snapshot = store.write_snapshot(folded, batch_id)
+    snapshot, buckets, current_rows = fold_into(store, candidates, batch_id, upsert.fold_touched)
 
     summary = file_summary(screened, obs, fresh_obs, prior).checkpoint()
     counts = summary.agg(F.count(F.lit(1)), F.count_if(F.col("error_type").isNotNull()),
                          F.sum("events")).collect()[0]
     store.record_batch(batch_id, "scan_files", snapshot, started, counts[0], counts[0],
-                       counts[1], fresh.count(), spark.read.parquet(snapshot).count())
+                       counts[1], fresh.count(), current_rows, buckets)
     return summary
 
 
@@ -221,13 +220,12 @@ def ingest_feed_batch(store: ExposureStore, feed: DataFrame, batch_id: int,
                        .dropDuplicates(["event_id"]))
         rows = ev.current_rows(fresh_valid, now, order=upsert.order_key(
             batch_id + 1, F.col("received_at"), F.col("source_file"), F.col("line_no")))
-        prior = store.current()
-        snapshot = store.write_snapshot(upsert.fold_touched(prior, rows), batch_id)
+        snapshot, buckets, current_rows = fold_into(store, rows, batch_id, upsert.fold_touched)
         total = checked.count()
         rejected = checked.where(~F.col("accepted")).count()
         store.record_batch(batch_id, "event_feed", snapshot, started,
                            checked.select("source_file").distinct().count(), total, rejected,
-                           appended, spark.read.parquet(snapshot).count())
+                           appended, current_rows, buckets)
     return checked.select("source_file", "line_no", "event_id", "accepted", "errors")
 
 
@@ -257,8 +255,9 @@ def upsert_current_state(spark: SparkSession, source: str) -> DataFrame:
     prior = store.current()
     folded = upsert.fold(prior, upsert.candidates_from_event_log(events))
     snapshot = store.write_snapshot(folded, 0)
-    state = spark.read.parquet(snapshot)
-    store.record_batch(0, "event_log_fold", snapshot, started, 0, 0, 0, 0, state.count())
+    store.record_batch(0, "event_log_fold", snapshot, started, 0, 0, 0, 0,
+                       spark.read.parquet(snapshot).count())
+    state = store.current()
     return state.select("office_id", "exposure_id", "exposure_class", "status", "severity",
                         "risk_score", "confidence", "dst_ip", "dst_port", "protocol",
                         "asset_id", "scanner_id", "event_action", "first_seen", "last_seen",

@@ -17,8 +17,7 @@ Batch metrics leave office and class NULL:
 * ``rows_per_second``: input rows over latency.
 
 ``open_exposures`` rows count live exposures per office and class in the
-snapshot of each batch. Every snapshot is read in one scan (the batch is a
-folder partition), so no per-batch loop runs on the driver.
+current state, under the last committed batch.
 """
 
 from __future__ import annotations
@@ -57,13 +56,15 @@ def batch_metrics(store: ExposureStore) -> DataFrame:
                  .select("batch_id", "kind", "metric",
                          F.lit(None).cast("string").alias("office_id"),
                          F.lit(None).cast("string").alias("exposure_class"), "value"))
-    snapshots = store.spark.read.parquet(f"{store.root}/exposures_current")
-    open_counts = (snapshots.where(is_live())
-                   .groupBy(F.col("batch").cast("bigint").alias("batch_id"), "office_id",
-                            "exposure_class")
+    last = (b.where(F.col("snapshot").isNotNull()).orderBy(F.desc("batch_id"))
+            .select("batch_id", "kind").limit(1).collect())
+    last_id, last_kind = (last[0][0], last[0][1]) if last else (None, None)
+    open_counts = (store.current().where(is_live())
+                   .groupBy("office_id", "exposure_class")
                    .agg(F.count(F.lit(1)).cast("double").alias("value"))
-                   .join(b.select("batch_id", "kind"), "batch_id")
-                   .select("batch_id", "kind", F.lit("open_exposures").alias("metric"),
+                   .select(F.lit(last_id).cast("bigint").alias("batch_id"),
+                           F.lit(last_kind).cast("string").alias("kind"),
+                           F.lit("open_exposures").alias("metric"),
                            "office_id", "exposure_class", "value"))
     return per_batch.unionByName(open_counts)
 

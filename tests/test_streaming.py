@@ -72,7 +72,11 @@ def test_scan_stream_equals_one_batch(spark, small_dir, scratch_dir):
     assert_same_rows(spark_rows(store.current()), spark_rows(once.current()))
     summaries = si.file_summaries(store)
     assert summaries.count() == len(paths)
-    assert store.batches().count() == 2
+    records = store.batches().orderBy("batch_id").collect()
+    assert len(records) == 2
+    # The first batch wrote every bucket; the second rewrote only those it touched.
+    assert records[0]["buckets"] is None
+    assert 0 < len(records[1]["buckets"]) < store.buckets
 
 
 def test_watched_folder_picks_up_new_files(spark, scratch_dir):
