@@ -135,3 +135,14 @@ def rate_pct(numerator: Column, denominator: Column) -> Column:
     """Percentage to two places, rounded half away from zero; NULL for a zero divisor."""
     return F.round(F.try_divide(numerator.cast("double") * F.lit(100.0),
                                 denominator.cast("double")), 2)
+
+
+def side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Two global aggregates, each exactly one row, as one row.
+
+    A global aggregate always yields one row, so broadcasting ``right`` moves
+    one row and the equi-join on a constant key pairs exactly two rows.
+    """
+    key = "__one_row"
+    return (left.withColumn(key, F.lit(1))
+            .join(F.broadcast(right.withColumn(key, F.lit(1))), key).drop(key))

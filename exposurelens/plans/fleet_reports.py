@@ -179,7 +179,7 @@ def endpoint_rate(spark: SparkSession, source, *, as_of: datetime = AS_OF) -> Da
                .agg(F.count_distinct("asset_id").alias("exposed_count")))
     scanned = (t.events.where(F.col("timestamp") >= m.days_before(as_of, 30))
                .agg(F.count_distinct("asset_id").alias("scanned_count")))
-    return (exposed.crossJoin(scanned)
+    return (m.side_by_side(exposed, scanned)
             .select("exposed_count", "scanned_count",
                     m.rate_pct(F.col("exposed_count"), F.col("scanned_count"))
                     .alias("exposure_rate_pct")))

@@ -983,7 +983,7 @@ def executive_summary(spark: SparkSession, source, *, as_of: datetime = AS_OF,
         F.count_distinct(F.when(week & (action == m.OPENED), exposure)).alias("new_last_7d"),
         F.count_distinct(F.when(week & (action == m.RESOLVED), exposure))
         .alias("resolved_last_7d"))
-    return (act.crossJoin(scans).select(
+    return (m.side_by_side(act, scans).select(
         "total_exposures", "exposed_assets", "total_scanned_assets",
         m.rate_pct(F.col("exposed_assets"), F.col("total_scanned_assets"))
         .alias("exposure_rate_pct"),

@@ -17,6 +17,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Scan files of up to 10 MiB reach the safety screen's pandas UDF in Arrow
+    # batches; 32 files per batch bounds a batch to about 320 MiB.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "32",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.stateStore.providerClass":

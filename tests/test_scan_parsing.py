@@ -257,3 +257,15 @@ def test_finding_outcomes_add_up(spark):
     assert (busy["usable"], busy["unique_exposures"], busy["merged"]) == (12, 11, 1)
     empty = got["/scans/office-1/nuclei/run-11.json"]
     assert empty["elements"] == 0 and empty["usable"] == 0
+
+
+def test_tag_first_rule_order(spark):
+    """The older tag-first order classes a Kubernetes dashboard as a container API."""
+    from exposurelens.functions import rules
+    df = spark.createDataFrame([("kubernetes-dashboard", ["kubernetes", "dashboard", "panel"])],
+                               "template string, tags array<string>")
+    row = df.select(
+        rules.nuclei_class_by_tags(F.col("template"), F.col("tags")).alias("by_tags"),
+        rules.nuclei_class(F.col("template"), F.col("tags"), F.lit(""), F.lit(8443))
+        .alias("current")).first()
+    assert (row["by_tags"], row["current"]) == ("container_api_exposed", "debug_port_exposed")
