@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ..functions.identity import asset_identity, sha_hex
 from ..functions.measures import AS_OF, ts_lit
 from ..schema import CURRENT_STATE_COLUMNS, EVENT_LOG_COLUMNS
+from ..session import shared_dir
 from .ingest import fresh_store
 from .store import ExposureStore
 
@@ -105,6 +106,7 @@ def migrate_store(source: ExposureStore, target: ExposureStore, *, dry_run: bool
     recorded as committed only after both are written.
     """
     spark = source.spark
+    shared_dir(spark)
     current, events = source.current(), source.events()
     plan = migration_plan(current, events).checkpoint()
     if dry_run:

@@ -44,17 +44,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder). Jobs that persist state write below it, so every executor sees the
+    folder); where neither is set, a folder below the session's warehouse
+    (``spark.sql.warehouse.dir``, which a cluster points at shared storage) is
+    used. Jobs that persist state write below it, so every executor sees the
     same files and a lost executor never takes state with it.
     """
     sc = spark.sparkContext
-    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
+    value = (spark.conf.get("spark.checkpoint.dir", None)
+             or sc.getConf().get("spark.checkpoint.dir", None)
+             or sc.getCheckpointDir())
     if not value:
-        value = sc.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir to a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("No shared folder: set spark.checkpoint.dir to a folder every "
+                               "executor can reach")
+        value = f"{warehouse.rstrip('/')}/_exposurelens_shared"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(value)
     return value.rstrip("/")
