@@ -241,19 +241,22 @@ def ingest_canonical_events(spark: SparkSession, source: str, *,
 # ------------------------------------------------------------ stored state
 
 
-def upsert_current_state(spark: SparkSession, source: str) -> DataFrame:
+def upsert_current_state(spark: SparkSession, source: str, *,
+                         by_event_time: bool = False) -> DataFrame:
     """Fold the whole event log onto the stored current state.
 
     Writes the folded 42-column snapshot into a fresh store (the stored table
     is untouched until that snapshot is complete and recorded) and returns the
-    key columns of the new state.
+    key columns of the new state. By default the last arrival wins; with
+    ``by_event_time`` the latest observation does.
     """
     store = fresh_store(spark, source, "upsert")
     shared_dir(spark)
     started = datetime.now(timezone.utc)
     events = store.events()
     prior = store.current()
-    folded = upsert.fold(prior, upsert.candidates_from_event_log(events))
+    folded = upsert.fold(prior, upsert.candidates_from_event_log(events),
+                         by_event_time=by_event_time)
     snapshot = store.write_snapshot(folded, 0)
     store.record_batch(0, "event_log_fold", snapshot, started, 0, 0, 0, 0,
                        spark.read.parquet(snapshot).count())

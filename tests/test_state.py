@@ -204,3 +204,28 @@ def test_validation_reasons(spark, small_dir):
             assert got[name] == [], name
         else:
             assert any(expected in e for e in got[name]), (name, got[name])
+
+
+def test_event_time_fold_ignores_arrival_order(spark, small_dir):
+    current = read_table(spark, small_dir, "exposures_current")
+    cand = _candidates(spark, small_dir)
+    # The same events arriving in a scrambled order.
+    scrambled = cand.withColumn("_ord", upsert.order_key(
+        1, F.col("created_at"), F.sha2(F.col("_ord")["key"], 256), F.lit(0)))
+    scrambled = scrambled.withColumn("_ord", F.col("_ord").withField(
+        "at", F.lit(None).cast("timestamp")))
+    latest = [c for c in CURRENT_STATE_COLUMNS if c not in ("id", "created_at", "updated_at")]
+    one = upsert.fold(current, cand, by_event_time=True).select(*latest)
+    two = upsert.fold(current, scrambled, by_event_time=True).select(*latest)
+    assert_same_rows(spark_rows(one), spark_rows(two))
+    events = read_table(spark, small_dir, "exposure_events")
+    bounds = (events.groupBy("office_id", "exposure_id")
+              .agg(F.max("timestamp").alias("t_max"), F.min("timestamp").alias("t_min"))
+              .join(current.select("office_id", "exposure_id", "first_seen", "last_seen"),
+                    ["office_id", "exposure_id"], "full")
+              .select("office_id", "exposure_id",
+                      F.greatest("t_max", "last_seen").alias("last_seen"),
+                      F.least("t_min", "first_seen").alias("first_seen")))
+    assert_same_rows(spark_rows(one.select("office_id", "exposure_id", "last_seen",
+                                           "first_seen")),
+                     spark_rows(bounds))
