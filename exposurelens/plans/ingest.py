@@ -17,7 +17,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.measures import ts_lit
@@ -210,14 +210,17 @@ def ingest_feed_batch(store: ExposureStore, feed: DataFrame, batch_id: int,
     started = datetime.now(timezone.utc)
     now = ts_lit(ingest_time)
     checked = validated_feed(feed).checkpoint()
-    valid = checked.where(F.col("accepted"))
+    # A repeated event counts once: its earliest received copy.
+    earliest = Window.partitionBy("event_id").orderBy("received_at", "source_file", "line_no")
+    valid = (checked.where(F.col("accepted"))
+             .withColumn("_copy", F.row_number().over(earliest))
+             .where(F.col("_copy") == 1).drop("_copy"))
     logged = ev.event_log_rows(valid, now)
     fresh = store.new_events(logged, batch_id).checkpoint()
     appended = fresh.count()
     if not store.is_committed(batch_id):
         store.append_events(fresh, batch_id)
-        fresh_valid = (valid.join(fresh.select("event_id"), "event_id", "left_semi")
-                       .dropDuplicates(["event_id"]))
+        fresh_valid = valid.join(fresh.select("event_id"), "event_id", "left_semi")
         rows = ev.current_rows(fresh_valid, now, order=upsert.order_key(
             batch_id + 1, F.col("received_at"), F.col("source_file"), F.col("line_no")))
         snapshot, buckets, current_rows = fold_into(store, rows, batch_id, upsert.fold_touched)

@@ -111,3 +111,27 @@ def test_watched_folder_picks_up_new_files(spark, scratch_dir):
     assert store.events().count() == 12
     assert store.current().count() == 12
     assert store.batches().count() == 2
+
+
+def test_feed_stream_equals_one_batch(spark, small_dir, scratch_dir):
+    from exposurelens.streaming import feed_ingest as fi
+
+    feed = read_table(spark, small_dir, "event_feed")
+    times = sorted(r[0] for r in feed.select("received_at").collect())
+    cut = times[len(times) // 2]
+    landing = os.path.join(scratch_dir, f"feed-landing-{uuid.uuid4().hex[:8]}")
+    os.makedirs(landing)
+    store = ExposureStore(spark, os.path.join(scratch_dir, f"feed-stream-{uuid.uuid4().hex[:8]}"),
+                          small_dir)
+    checkpoint = f"{store.root}/stream-checkpoint"
+    for part, rows in enumerate([feed.where(F.col("received_at") < F.lit(cut)),
+                                 feed.where(F.col("received_at") >= F.lit(cut))]):
+        _land(rows, landing, part)
+        lines = fi.watch_feed_table(spark, landing, feed.schema)
+        fi.start_feed_ingest(lines, store, checkpoint, ingest_time=INGEST).awaitTermination()
+    once = ExposureStore(spark, os.path.join(scratch_dir, f"feed-once-{uuid.uuid4().hex[:8]}"),
+                         small_dir)
+    ingest.ingest_feed_batch(once, feed, 0, INGEST)
+    assert_same_rows(spark_rows(store.events()), spark_rows(once.events()))
+    assert_same_rows(spark_rows(store.current()), spark_rows(once.current()))
+    assert fi.feed_verdicts(store).count() == feed.count()
