@@ -62,8 +62,12 @@ def ingest_scan_batch(store: ExposureStore, files: DataFrame, sources: DataFrame
     if scanner_types is not None:
         screened = screened.where(F.col("scanner_type").isin(*scanner_types))
 
-    rejects = sf.rejected(screened).checkpoint()
-    store.append_quarantine(sf.quarantine_records(rejects, ingest_time), batch_id)
+    # One pass over the contents gives every file's verdict and hash; the
+    # quarantine, the ledger and the summary read this small table, and only
+    # the parse of accepted files reads the contents again.
+    verdicts = (screened.withColumn("file_hash", F.sha2(F.col("content"), 256))
+                .drop("content").checkpoint())
+    store.append_quarantine(sf.quarantine_records(sf.rejected(verdicts), ingest_time), batch_id)
 
     accepted = (screened.where(F.col("error_type").isNull())
                 .withColumn("file_hash", F.sha2(F.col("content"), 256)))
@@ -78,9 +82,9 @@ def ingest_scan_batch(store: ExposureStore, files: DataFrame, sources: DataFrame
     logged = ev.event_log_rows(obs, now, F.col("aggregation"))
     fresh = logged.dropDuplicates(["event_id"]).checkpoint()
     store.append_events(fresh, batch_id)
-    store.record_files(accepted.select(*FILE_KEYS) if seen is None else
-                       accepted.select(*FILE_KEYS).join(seen, list(FILE_KEYS), "left_anti"),
-                       batch_id)
+    ingested = verdicts.where(F.col("error_type").isNull()).select(*FILE_KEYS)
+    store.record_files(ingested if seen is None else
+                       ingested.join(seen, list(FILE_KEYS), "left_anti"), batch_id)
 
     fresh_obs = obs.select("*", F.col("path").alias("_path"), F.col("pos_a").alias("_pos_a"),
                            F.col("pos_b").alias("_pos_b"))
@@ -88,7 +92,7 @@ def ingest_scan_batch(store: ExposureStore, files: DataFrame, sources: DataFrame
     prior = store.current()
     snapshot, buckets, current_rows = fold_into(store, candidates, batch_id, upsert.fold_touched)
 
-    summary = file_summary(screened, obs, fresh_obs, prior).checkpoint()
+    summary = file_summary(verdicts, obs, fresh_obs, prior).checkpoint()
     counts = summary.agg(F.count(F.lit(1)), F.count_if(F.col("error_type").isNotNull()),
                          F.sum("events")).collect()[0]
     store.record_batch(batch_id, "scan_files", snapshot, started, counts[0], counts[0],

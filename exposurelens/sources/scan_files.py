@@ -205,10 +205,12 @@ def rejected_scan_files(spark: SparkSession, source: str) -> DataFrame:
 
 
 def rejected(screened: DataFrame) -> DataFrame:
+    """Rejected files with size and content hash (``file_hash`` is used when present)."""
+    digest = (F.col("file_hash") if "file_hash" in screened.columns
+              else F.sha2(F.col("content"), 256))
     return (screened.where(F.col("error_type").isNotNull())
-            .select("path", F.col("length").alias("file_size"),
-                    F.sha2(F.col("content"), 256).alias("file_hash"), "error_type",
-                    "scanner_type", "office_id")
+            .select("path", F.col("length").alias("file_size"), digest.alias("file_hash"),
+                    "error_type", "scanner_type", "office_id")
             .orderBy("path"))
 
 
