@@ -11,12 +11,16 @@ writes them to ``updates/batch=<id>`` in overwrite mode, so a micro-batch that
 is run again after a failure replaces its own output. The counts per office and
 class are read from the newest update of every exposure. A restarted query
 resumes from its checkpoint and never counts an event twice.
+
+:func:`compact_updates` folds the update files into one row per exposure, so
+readers then scan the compacted rows and only the updates that came after.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,13 +58,48 @@ def start_counts_stream(spark: SparkSession, events_path: str, root: str, *,
     return writer.start()
 
 
-def counts_from_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Counts per office and class from the newest update of every exposure."""
+def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def newest_per_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """The newest count row of every exposure: the last recorded compaction plus later updates."""
     updates = spark.read.parquet(f"{root}/updates")
-    latest = (updates.groupBy(*KEY)
-              .agg(F.max_by(F.struct("opened_events", "last_opened"), "batch").alias("s"))
-              .select(*KEY, "s.*"))
-    return (latest.groupBy("office_id", "exposure_class")
+    log = _try_read(spark, f"{root}/compactions")
+    upto = log.agg(F.max("upto")).first()[0] if log is not None else None
+    rows = updates.select(*KEY, "opened_events", "last_opened", "batch")
+    if upto is not None:
+        base = (spark.read.parquet(f"{root}/compacted/upto={upto}")
+                .select(*KEY, "opened_events", "last_opened", F.lit(upto).alias("batch")))
+        rows = base.unionByName(rows.where(F.col("batch") > F.lit(upto)))
+    return (rows.groupBy(*KEY)
+            .agg(F.max_by(F.struct("opened_events", "last_opened"), "batch").alias("s"))
+            .select(*KEY, "s.*"))
+
+
+def compact_updates(spark: SparkSession, root: str) -> int | None:
+    """Fold the update files into one row per exposure; later reads skip older updates.
+
+    The compacted rows are written first and recorded afterwards, so a
+    compaction that fails half-way is never read. Returns the last batch it
+    covers (None when there is nothing yet).
+    """
+    last = spark.read.parquet(f"{root}/updates").agg(F.max("batch")).first()[0]
+    if last is None:
+        return None
+    newest_per_exposure(spark, root).write.mode("overwrite").parquet(
+        f"{root}/compacted/upto={last}")
+    spark.createDataFrame([(int(last),)], "upto bigint").coalesce(1).write.mode("append") \
+        .parquet(f"{root}/compactions")
+    return int(last)
+
+
+def counts_from_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per office and class from the newest row of every exposure."""
+    return (newest_per_exposure(spark, root).groupBy("office_id", "exposure_class")
             .agg(F.sum("opened_events").cast("bigint").alias("opened_events"),
                  F.count(F.lit(1)).cast("bigint").alias("exposures"),
                  F.max("last_opened").alias("last_opened")))

@@ -48,6 +48,9 @@ def test_counts_survive_restarts(spark, small_dir, scratch_dir):
     # A restart with nothing new changes nothing.
     nc.start_counts_stream(spark, landing, root, schema=events.schema).awaitTermination()
     assert_same_rows(spark_rows(nc.counts_from_updates(spark, root)), spark_rows(batch))
+    # Compacting the updates keeps the answer.
+    assert nc.compact_updates(spark, root) is not None
+    assert_same_rows(spark_rows(nc.counts_from_updates(spark, root)), spark_rows(batch))
 
 
 def test_scan_stream_equals_one_batch(spark, small_dir, scratch_dir):
