@@ -1,11 +1,18 @@
 """Batch ingestion: scan files and canonical-event feeds into the stored tables.
 
-One batch runs: screen every file (quarantining rejects), route accepted files
-to their scanner adapter, build canonical events, append the events the log
-does not hold yet, fold them into current state (only the keys the batch
-touches are regrouped), write the new snapshot and record the batch. The
-observation rows are checkpointed once so that the log append, the fold and
-the per-file summary read the same rows without re-parsing the files.
+A scan batch screens every file once (verdict and content hash, checkpointed
+without the contents), quarantines the rejects, routes accepted files to their
+scanner adapter and builds canonical events. Files the store's ledger already
+holds are dropped on the parsed rows, so contents are never shuffled. The
+batch appends its events to its own event-log folder, folds the keys it
+touches into the current-state buckets they fall in, records its files in the
+ledger and commits with one batch record. The observation rows are
+checkpointed once, so the log append, the fold and the per-file summary read
+the same rows without re-parsing the files.
+
+A feed batch validates every line, keeps the earliest copy of a repeated
+event, appends the events the log does not hold yet (checked on event date and
+ID), and folds them the same way.
 
 ``ingest_scan_folder``, ``ingest_nmap_scans``, ``ingest_nuclei_scans`` and
 ``ingest_canonical_events`` run one batch over the tables of a folder into a
