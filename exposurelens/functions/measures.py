@@ -60,9 +60,21 @@ def active(current: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     return current.where(is_live() & (F.col("last_seen") >= days_before(as_of, 30)))
 
 
+def events_since(events: DataFrame, as_of: datetime = AS_OF, days: int = 30) -> DataFrame:
+    """Events of the last ``days`` days before ``as_of`` (no upper bound).
+
+    Where the log carries its ``event_date`` folder partition, the implied
+    date bound is added too, so only the folders of those days are read.
+    """
+    cut = days_before(as_of, days)
+    rows = events.where(F.col("timestamp") >= cut)
+    if "event_date" in events.columns:
+        rows = rows.where(F.col("event_date") >= F.lit((as_of - timedelta(days=days + 1)).date()))
+    return rows
+
+
 def new_events(events: DataFrame, as_of: datetime = AS_OF, days: int = 30) -> DataFrame:
-    return events.where((F.col("event_action") == OPENED)
-                        & (F.col("timestamp") >= days_before(as_of, days)))
+    return events_since(events, as_of, days).where(F.col("event_action") == OPENED)
 
 
 def timed(current: DataFrame) -> DataFrame:

@@ -177,7 +177,7 @@ def endpoint_rate(spark: SparkSession, source, *, as_of: datetime = AS_OF) -> Da
     t = _t(spark, source)
     exposed = (m.active(t.current, as_of)
                .agg(F.count_distinct("asset_id").alias("exposed_count")))
-    scanned = (t.events.where(F.col("timestamp") >= m.days_before(as_of, 30))
+    scanned = (m.events_since(t.events, as_of, 30)
                .agg(F.count_distinct("asset_id").alias("scanned_count")))
     return (m.side_by_side(exposed, scanned)
             .select("exposed_count", "scanned_count",
@@ -204,7 +204,7 @@ def endpoint_rate_by_office(spark: SparkSession, source, *, as_of: datetime = AS
     t = _t(spark, source)
     exposed = (m.active(t.current, as_of).groupBy("office_id")
                .agg(F.count_distinct("asset_id").alias("exposed_count")))
-    scanned = (t.events.where(F.col("timestamp") >= m.days_before(as_of, 30))
+    scanned = (m.events_since(t.events, as_of, 30)
                .groupBy("office_id").agg(F.count_distinct("asset_id").alias("scanned_count")))
     return (exposed.join(scanned, "office_id", "inner")
             .select("office_id", "exposed_count", "scanned_count",

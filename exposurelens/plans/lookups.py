@@ -64,7 +64,8 @@ def scan_run_events(spark: SparkSession, source, *, scan_run_id: str | None = No
                            "left_semi")
     else:
         rows = events.where(F.col("scan_run_id") == F.lit(scan_run_id))
-    return rows.select(*events.columns).orderBy("timestamp", "event_id")
+    columns = [c for c in events.columns if c != "event_date"]
+    return rows.select(*columns).orderBy("timestamp", "event_id")
 
 
 SCAN_RUN_EVENTS_SQL = """

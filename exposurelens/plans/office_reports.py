@@ -515,7 +515,7 @@ SERVICES_WITHOUT_TLS_SQL = _SERVICE_EXPOSURE_SQL.format(cond="service_tls = fals
 
 def _payload_assets(events: DataFrame, as_of: datetime) -> DataFrame:
     """Distinct scanned machines of 30 days, described from each event's payload."""
-    recent = events.where(F.col("timestamp") >= m.days_before(as_of, 30)).select(
+    recent = m.events_since(events, as_of, 30).select(
         "asset_id", "raw_payload_json")
     parsed = materialized(recent, F.from_json(
         F.col("raw_payload_json"),
@@ -771,9 +771,8 @@ ORDER BY last_seen DESC, office_id, exposure_id
 def daily_activity(spark: SparkSession, source, *, as_of: datetime = AS_OF,
                    office_id: str | None = None) -> DataFrame:
     """Daily counts of opened, resolved and suppressed events over 30 days."""
-    ev = _events(spark, source, office_id).where(
-        (F.col("timestamp") >= m.days_before(as_of, 30))
-        & F.col("event_action").isin(m.OPENED, m.RESOLVED, m.SUPPRESSED))
+    ev = m.events_since(_events(spark, source, office_id), as_of, 30).where(
+        F.col("event_action").isin(m.OPENED, m.RESOLVED, m.SUPPRESSED))
     return (ev.groupBy(m.utc_date(F.col("timestamp")).alias("date"), "event_action")
             .agg(F.count(F.lit(1)).alias("event_count"),
                  F.count_distinct("exposure_id").alias("unique_exposures"),
@@ -975,7 +974,7 @@ def executive_summary(spark: SparkSession, source, *, as_of: datetime = AS_OF,
         F.count_distinct(F.when((severity >= 70) & (severity < 90), exposure)).alias("high"),
         F.count_distinct(F.when((severity >= 40) & (severity < 70), exposure)).alias("medium"),
         F.count_distinct(F.when(severity < 40, exposure)).alias("low"))
-    recent = ev.where(F.col("timestamp") >= m.days_before(as_of, 30))
+    recent = m.events_since(ev, as_of, 30)
     week = F.col("timestamp") >= m.days_before(as_of, 7)
     action = F.col("event_action")
     scans = recent.agg(

@@ -229,3 +229,21 @@ def test_event_time_fold_ignores_arrival_order(spark, small_dir):
     assert_same_rows(spark_rows(one.select("office_id", "exposure_id", "last_seen",
                                            "first_seen")),
                      spark_rows(bounds))
+
+
+@pytest.mark.parametrize("report", ["new_by_office_30d", "endpoint_rate", "daily_activity",
+                                    "asset_inventory", "executive_summary"])
+def test_store_reports_read_only_their_days(spark, small_dir, scratch_dir, report):
+    """Over a store, time-bounded reports prune event-date folders and lose no rows."""
+    from exposurelens.plans import fleet_reports, office_reports
+    from exposurelens.sources.tables import ExposureTables
+    store = _store(spark, scratch_dir, small_dir, "dated")
+    files, sources, prefixes = ingest._scan_inputs(spark, small_dir)
+    ingest.ingest_scan_batch(store, files, sources, prefixes, 0, T0)
+    func = getattr(fleet_reports, report, None) or getattr(office_reports, report)
+    dated = store.tables()
+    plain = ExposureTables(spark, None, {"exposure_events": store.events(),
+                                         "exposures_current": store.current()})
+    assert_same_rows(spark_rows(func(spark, dated)), spark_rows(func(spark, plain)))
+    plan = func(spark, dated)._jdf.queryExecution().optimizedPlan().toString()
+    assert "event_date" in plan
