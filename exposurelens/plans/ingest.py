@@ -252,6 +252,18 @@ def ingest_canonical_events(spark: SparkSession, source: str, *,
     return result.orderBy("source_file", "line_no")
 
 
+def rejected_feed_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Every feed line that fails validation, with all its reasons, for fixing and resending.
+
+    Validation is one narrow projection, so this reads the feed once and
+    writes nothing.
+    """
+    checked = validated_feed(read_table(spark, source, EVENT_FEED))
+    return (checked.where(~F.col("accepted"))
+            .select("source_file", "line_no", "received_at", "errors")
+            .orderBy("source_file", "line_no"))
+
+
 # ------------------------------------------------------------ stored state
 
 

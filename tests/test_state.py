@@ -247,3 +247,12 @@ def test_store_reports_read_only_their_days(spark, small_dir, scratch_dir, repor
     assert_same_rows(spark_rows(func(spark, dated)), spark_rows(func(spark, plain)))
     plan = func(spark, dated)._jdf.queryExecution().optimizedPlan().toString()
     assert "event_date" in plan
+
+
+def test_rejected_feed_lines_agree_with_ingest(spark, sf_dir):
+    rejected = ingest.rejected_feed_lines(spark, sf_dir)
+    verdicts = ingest.ingest_canonical_events(spark, sf_dir).where(~F.col("accepted"))
+    assert_same_rows(spark_rows(rejected.select("source_file", "line_no", "errors")),
+                     spark_rows(verdicts.select("source_file", "line_no", "errors")))
+    assert rejected.where(F.size("errors") == 0).count() == 0
+    assert rejected.count() > 0
