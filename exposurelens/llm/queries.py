@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposurelens.llm.byte_bpe import decoded, encoded
+from exposurelens.llm.ngram_join import ngram_links
 from exposurelens.llm.packing import pack
 from exposurelens.llm.token_counts import token_count
 from exposurelens.llm.toxicity import learn_toxicity, score_toxicity
@@ -58,3 +59,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_toxicity(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_passages")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles."""
+    return ngram_links(read(spark, folder, "documents"), words=4, similarity="0.85")
