@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposurelens.llm.byte_bpe import decoded, encoded
+from exposurelens.llm.embedding_dedup import embedding_links
 from exposurelens.llm.ngram_join import ngram_links
 from exposurelens.llm.packing import pack
+from exposurelens.llm.permutation_index import nearest
 from exposurelens.llm.token_counts import token_count
 from exposurelens.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -64,3 +66,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     return ngram_links(read(spark, folder, "documents"), words=4, similarity="0.85")
+
+
+def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between embeddings with a cosine of 0.95 or more, and their groups."""
+    return embedding_links(read(spark, folder, "embeddings"), cosine=0.95)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all others."""
+    return nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, neighbours=20)
