@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposurelens.llm.byte_bpe import decoded, encoded
+from exposurelens.llm.context_tree import score_texts
 from exposurelens.llm.embedding_dedup import embedding_links
 from exposurelens.llm.ngram_join import ngram_links
 from exposurelens.llm.packing import pack
@@ -76,3 +77,8 @@ def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding among all others."""
     return nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, neighbours=20)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document by a model of nine tenths of them."""
+    return score_texts(read(spark, folder, "documents"), held_out=fold(10) == 0)
