@@ -15,6 +15,8 @@ from exposurelens.llm.embedding_dedup import embedding_links
 from exposurelens.llm.ngram_join import ngram_links
 from exposurelens.llm.packing import pack
 from exposurelens.llm.permutation_index import nearest
+from exposurelens.llm.secret_scan import KINDS, find_secrets
+from exposurelens.llm.site_quality import score_quality
 from exposurelens.llm.token_counts import token_count
 from exposurelens.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -82,3 +84,23 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document by a model of nine tenths of them."""
     return score_texts(read(spark, folder, "documents"), held_out=fold(10) == 0)
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets, by kind, with a checksum of those of known form."""
+    found = find_secrets(read(spark, folder, "documents"))
+    kinds = F.array(*map(F.lit, KINDS))
+    listed = lambda secrets: F.array_join(F.transform(secrets, lambda s: F.concat_ws(
+        ":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", number(0).alias("n_assign"), number(1).alias("n_access"), number(2).alias("n_hex"),
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] < 3)).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document from its text, its source and its language section."""
+    scored = score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"),
+                           site=F.col("source"), section=F.col("lang"))
+    return scored.select("doc_id", "source", "lang", "quality", (F.col("quality") >= 0.5).alias("accepted"))

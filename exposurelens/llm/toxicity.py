@@ -28,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from exposurelens.llm.labelled import LEARN_DOCUMENTS, labelled_part
+
 WORD = re.compile(r"\w+")
 STEM_LETTERS = 4
 #: Pseudo-documents by which a word leans on its stem, and a stem on all words.
@@ -36,8 +38,6 @@ WORD_PRIOR, STEM_PRIOR = 5.0, 20.0
 LEAST_LOG_ODDS = (2.0, 2.5, 3.0, 3.5, 4.0, 5.0)
 #: Score of a word without toxic log-odds: a passage may hold some 50 of them between two insults.
 OTHER_WORD = -0.1
-#: At most about this many labelled documents are used for learning.
-LEARN_DOCUMENTS = 40_000
 SEGMENT = "array<struct<start: int, end: int, excess: double>>"
 
 
@@ -109,21 +109,6 @@ def maximal_segments(hits: list[tuple[int, float]], between: float) -> list[tupl
     return [(int(a), int(b), after - before) for a, b, before, after in kept]
 
 
-def labelled_part(docs: DataFrame, labels: DataFrame, documents: int) -> DataFrame:
-    """doc_id, text, toxic and a half (0 or 1) of about ``documents`` labelled documents.
-
-    The part is chosen by a hash of the id and bounded, so its ids may be
-    broadcast and no text is shuffled.
-    """
-    known = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
-             .agg(F.max("toxic").alias("toxic")))
-    share = min(1.0, documents / max(1, known.count()))
-    key = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    chosen = known.where(key < int(share * 1_000_000)).withColumn("half", key % 2)
-    return (docs.where("text is not null").select("doc_id", "text")
-            .join(F.broadcast(chosen), "doc_id"))
-
-
 def learn_toxicity(docs: DataFrame, labels: DataFrame,
                    documents: int = LEARN_DOCUMENTS) -> ToxicityModel:
     """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) covers.
@@ -131,7 +116,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame,
     Without toxic labels the model calls nothing toxic. Labels of repeated ids count
     once, the highest.
     """
-    part = labelled_part(docs, labels, documents)
+    part = labelled_part(docs.where("text is not null").select("doc_id", "text"), labels, "toxic", documents)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
