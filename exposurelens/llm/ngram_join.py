@@ -8,7 +8,9 @@ order for all, some must agree. The order puts rare shingles first. A document p
   the order, from a longer prefix. Similar sets always share such a pair, and a pair is much
   rarer than a frequent shingle, so passages that many documents quote bring few together.
 
-Documents that share a posting are candidates, and every link is verified on the full sets.
+Both prefixes are a little longer than one common shingle needs, so that similar sets always
+share several postings. Documents that do are candidates, and every link is verified on the
+full sets.
 Each posting first compares its documents with the smallest of them. Only where a posting
 then still spans several groups are the pairs across groups compared too. A group of
 thousands of near copies so costs comparisons in proportion to its size, and no link between
@@ -23,6 +25,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +34,9 @@ from exposurelens.llm.links import components, only_ids, stored
 REMEMBERED = 1_000_000
 #: A shingle is frequent if at least this share of all documents has it.
 FREQUENT = 1 / 2000
-MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+#: Postings that similar sets share at least, unless one has fewer than SMALL_SET shingles.
+SHARED_POSTINGS, SMALL_SET = 3, 16
+ODD = 0x9E3779B97F4A7C15
 
 
 class WordHashes(dict):
@@ -47,7 +52,7 @@ HASHES = WordHashes()
 
 def mixed(values: np.ndarray) -> np.ndarray:
     values = values ^ (values >> np.uint64(31))
-    values = values * MULTIPLIERS[0]
+    values = values * np.uint64(ODD)
     return values ^ (values >> np.uint64(29))
 
 
@@ -58,10 +63,13 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     hashes = np.fromiter(map(HASHES.__getitem__, found), np.uint64, len(found))
     size = min(words, len(found))
-    total = hashes[:len(found) - size + 1].copy()
-    for i in range(1, size):
-        total = mixed(total) + hashes[i:len(found) - size + 1 + i]
-    return np.unique(mixed(total + np.uint64(size)))
+    shingles = len(found) - size + 1
+    total = np.full(shingles, size, np.uint64)
+    for i in range(size):
+        total += hashes[i:shingles + i] * np.uint64(pow(ODD, i + 1, 1 << 64))
+    total = mixed(total)
+    total.sort()
+    return total[np.r_[True, total[1:] != total[:-1]]]
 
 
 def postings(shingles: np.ndarray, frequent: np.ndarray, share: Fraction) -> np.ndarray:
@@ -73,11 +81,11 @@ def postings(shingles: np.ndarray, frequent: np.ndarray, share: Fraction) -> np.
         if len(frequent) else np.zeros(n, bool)
     rare = shingles[~common]
     own = n - -(-share.numerator * n // share.denominator)  # most shingles that a similar set lacks
-    single = rare[:own + 1]
-    if len(rare) > own:
+    single = rare[:own + SHARED_POSTINGS]
+    if len(rare) >= own + SHARED_POSTINGS:
         return single
     apart = n * (share.denominator - share.numerator) // share.numerator  # most that either lacks
-    prefix = shingles[common][:own + apart + 2 - len(rare)]
+    prefix = shingles[common][:own + apart + SHARED_POSTINGS + 1]
     return np.concatenate([single, mixed(prefix[:-1]) + prefix[1:]]) if len(prefix) > 1 else single
 
 
@@ -158,36 +166,41 @@ def ngram_links(docs: DataFrame, words: int = 5, similarity: str = "0.8") -> Dat
                  pa.array(np.repeat(np.array(sizes, np.int32), times))], names=["posting", "doc_id", "size"])
 
     posted = docs.where("doc_id is not null").mapInArrow(post, "posting long, doc_id long, size int")
-    pivots = (posted.groupBy("posting").agg(F.min("doc_id").alias("pivot"), F.min(F.struct("doc_id", "size"))
-                                            .getField("size").alias("pivot_size"), F.count("*").alias("times"))
+    posted = posted.persist(StorageLevel.DISK_ONLY)
+    pivots = (posted.groupBy("posting").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("times"))
               .where("times > 1"))
-    shared = stored(posted.join(pivots, "posting"))
-    near_size = lambda a, b: (F.least(a, b) * share.denominator >= F.greatest(a, b) * share.numerator)
-    star = (shared.where("doc_id != pivot").where(near_size("size", "pivot_size"))
-            .select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct())
+    shared = posted.join(pivots, "posting").persist(StorageLevel.DISK_ONLY)
+    enough = F.count("*") >= F.when(F.min("size") < SMALL_SET, 1).otherwise(SHARED_POSTINGS)
+    star = (shared.where("doc_id != pivot").groupBy(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+            .agg(enough.alias("enough")).where("enough").select("a", "b"))
 
     equal = (sets.where("doc_id is not null and digest is not null")
              .withColumn("a", F.col("doc_id")).groupBy("digest").agg(F.min("a").alias("a")))
     equal = stored(sets.where("doc_id is not null and digest is not null").join(equal, "digest")
                    .where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct())
     star = stored(star.join(equal, ["a", "b"], "left_anti"))
+    posted.unpersist()
     links = stored(verified(docs, star, words, share).union(equal))
     groups = stored(components(links))
 
     # Postings that still span several groups: compare their documents across groups.
-    member = (shared.where("times > 2").select("posting", "doc_id", "size")
+    member = (shared.select("posting", "doc_id", "size")
               .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     spans = (member.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("posting"))
     member = stored(member.join(spans, "posting"))
+    shared.unpersist()
+    near_size = F.least("l.size", "r.size") * share.denominator >= F.greatest("l.size", "r.size") * share.numerator
     left, right = member.alias("l"), member.alias("r")
     across = (left.join(right, F.expr("l.posting = r.posting and l.doc_id < r.doc_id "
                                       "and l.component != r.component"))
-              .where(near_size(F.col("l.size"), F.col("r.size")))
-              .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
+              .where(near_size)
+              .groupBy(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"))
+              .agg((F.count("*") >= F.when(F.min(F.least("l.size", "r.size")) < SMALL_SET, 1)
+                    .otherwise(SHARED_POSTINGS)).alias("enough")).where("enough").select("a", "b")
               .join(star, ["a", "b"], "left_anti"))
-    more = stored(verified(docs, stored(across), words, share))
+    more = verified(docs, stored(across), words, share)
     if more.take(1):
         groups = components(links.union(more))
     return (sets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -212,7 +225,11 @@ def verified(docs: DataFrame, pairs: DataFrame, words: int, share: Fraction) ->
             out.append(both * share.denominator >= (len(a) + len(b) - both) * share.numerator)
         return pa.array(out, pa.bool_())
 
-    sets = stored(only_ids(docs, stored(ids), "doc_id").select("doc_id", set_of("text").alias("shingles")))
+    # Kept on the executors' disks: lost ones are computed again.
+    sets = (only_ids(docs, stored(ids), "doc_id").select("doc_id", set_of("text").alias("shingles"))
+            .persist(StorageLevel.DISK_ONLY))
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(similar("a_set", "b_set")).select("a", "b").distinct())
+    found = stored(pairs.join(side("a"), "a").join(side("b"), "b")
+                   .where(similar("a_set", "b_set")).select("a", "b").distinct())
+    sets.unpersist()
+    return found
