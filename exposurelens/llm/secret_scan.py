@@ -14,6 +14,8 @@ report or mask what was found; only counts are gathered in between.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,35 +60,46 @@ def spans(text: Column, form: str, kind: int) -> Column:
 
 def upper_tail(z: Column) -> Column:
     """Probability that a standard normal exceeds ``z``, by a logistic approximation."""
-    z = F.greatest(F.lit(-8.0), F.least(F.lit(8.0), z))
-    return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
+    return let(F.greatest(F.lit(-8.0), F.least(F.lit(8.0), z)),
+               lambda z: 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z)))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once and written once in the plan."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def randomness(value: Column, alphabet: Column) -> Column:
     """p-value of the hypothesis that ``value`` is drawn evenly from ``alphabet``."""
-    size, n = F.length(alphabet).cast("double"), F.length(value).cast("double")
-    letters = F.split(value, "")
-    squares = F.aggregate(F.array_distinct(letters), F.lit(0.0), lambda total, c: total + F.pow(
-        n - F.length(F.replace(value, c, F.lit(""))), F.lit(2.0)))
-    freedom = size - 1
-    chi = (squares * size / n - n) / freedom
-    spread = 2 / (9 * freedom)
-    uniform = upper_tail((F.cbrt(chi) - (1 - spread)) / F.sqrt(spread))
-
-    codes = F.transform(letters, lambda c: F.position(c, alphabet).cast("double") - (size + 1) / 2)
-    neighbours = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1),
-                            lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    high = F.size(F.filter(codes, lambda x: x > 0)).cast("double")
-    mean = 2 * high * (n - high) / n + 1
-    variance = (mean - 1) * (mean - 2) / (n - 1)
-    changes = F.size(F.filter(neighbours, lambda p: (p["a"] > 0) != (p["b"] > 0))) + 1
-    runs = F.when(variance > 0, 2 * upper_tail(F.abs(changes - mean) / F.sqrt(variance))).otherwise(0.0)
+    codes = F.transform(F.split(value, ""), lambda c: F.position(c, alphabet).cast("double"))
+    return let(F.struct(codes.alias("codes"), F.length(alphabet).cast("double").alias("size")), combined_tests)
+
 
+def combined_tests(drawn: Column) -> Column:
+    """The three tests of ``codes`` (from 1 to ``size``), combined by Fisher's method."""
+    codes, size = drawn["codes"], drawn["size"]
+    n, middle = F.size(codes).cast("double"), (size + 1) / 2
     total = lambda values, f: F.aggregate(values, F.lit(0.0), lambda s, x: s + f(x))
-    serial = total(neighbours, lambda p: p["a"] * p["b"]) / F.greatest(total(codes, lambda x: x * x), F.lit(1e-9))
-    serial = 2 * upper_tail(F.abs(serial) * F.sqrt(n))
-    half = -sum(F.log(F.greatest(p, F.lit(1e-12))) for p in (uniform, runs, serial))
-    return F.exp(-half) * (1 + half + half * half / 2)
+    squares = total(F.array_distinct(codes), lambda c: F.pow(F.size(F.array_remove(codes, c)) - n, F.lit(2.0)))
+    spread = 2 / (9 * (size - 1))
+    uniform = upper_tail((F.cbrt((squares * size / n - n) / (size - 1)) - (1 - spread)) / F.sqrt(spread))
+
+    pairs = F.arrays_zip(F.slice(codes, 1, F.size(codes) - 1).alias("a"), F.slice(codes, 2, F.size(codes) - 1).alias("b"))
+    sums = F.struct(
+        F.size(F.filter(codes, lambda x: x > middle)).cast("double").alias("high"),
+        total(codes, lambda x: (x - middle) * (x - middle)).alias("power"),
+        total(pairs, lambda p: ((p["a"] > middle) != (p["b"] > middle)).cast("double")).alias("changes"),
+        total(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle)).alias("product"), n.alias("n"))
+
+    def runs(s: Column) -> Column:
+        return let(2 * s["high"] * (s["n"] - s["high"]) / s["n"] + 1, lambda mean: F.when(
+            mean > 2, 2 * upper_tail(F.abs(s["changes"] + 1 - mean) / F.sqrt((mean - 1) * (mean - 2) / (s["n"] - 1))))
+            .otherwise(0.0))
+
+    serial = lambda s: 2 * upper_tail(F.abs(s["product"]) / F.greatest(s["power"], F.lit(1e-9)) * F.sqrt(s["n"]))
+    tests = F.concat(F.array(uniform), let(sums, lambda s: F.array(runs(s), serial(s))))
+    half = total(tests, lambda p: -F.log(F.greatest(p, F.lit(1e-12))))
+    return let(half, lambda h: F.exp(-h) * (1 + h + h * h / 2))
 
 
 def least_p_value(above: list[int]) -> float:
