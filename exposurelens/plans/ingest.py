@@ -53,7 +53,8 @@ def _candidates(obs_with_payload: DataFrame, batch_id: int, created_at: Column)
 
 def ingest_scan_batch(store: ExposureStore, files: DataFrame, sources: DataFrame,
                       prefixes: DataFrame, batch_id: int, ingest_time: datetime,
-                      scanner_types: tuple[str, ...] | None = None) -> DataFrame:
+                      scanner_types: tuple[str, ...] | None = None,
+                      origin: str | None = None) -> DataFrame:
     """Ingest one batch of scan files; returns the per-file summary.
 
     Re-running a committed batch changes nothing: its events are already in
@@ -103,7 +104,7 @@ def ingest_scan_batch(store: ExposureStore, files: DataFrame, sources: DataFrame
     counts = summary.agg(F.count(F.lit(1)), F.count_if(F.col("error_type").isNotNull()),
                          F.sum("events")).collect()[0]
     store.record_batch(batch_id, "scan_files", snapshot, started, counts[0], counts[0],
-                       counts[1], fresh.count(), current_rows, buckets)
+                       counts[1], fresh.count(), current_rows, buckets, origin)
     return summary
 
 
@@ -169,22 +170,18 @@ def ingest_scan_folder(spark: SparkSession, source: str, *,
     return summary.orderBy("path")
 
 
-def _appended(store: ExposureStore) -> DataFrame:
-    return store.spark.read.parquet(store.events_path).drop("event_date", "batch")
-
-
 def ingest_nmap_scans(spark: SparkSession, source: str, *,
                       ingest_time: datetime = INGEST_TIME) -> DataFrame:
     """Ingest the nmap files; returns the event-log rows the run appended."""
     store, _ = _run_scan_ingest(spark, source, "nmap", ("nmap",), ingest_time)
-    return _appended(store).orderBy("event_id")
+    return store.appended_events().orderBy("event_id")
 
 
 def ingest_nuclei_scans(spark: SparkSession, source: str, *,
                         ingest_time: datetime = INGEST_TIME) -> DataFrame:
     """Ingest the Nuclei files (repeated findings merged); returns the appended rows."""
     store, _ = _run_scan_ingest(spark, source, "nuclei", ("nuclei",), ingest_time)
-    return _appended(store).orderBy("event_id")
+    return store.appended_events().orderBy("event_id")
 
 
 def quarantine_scan_files(spark: SparkSession, source: str, *,
@@ -214,7 +211,7 @@ def finding_outcomes(spark: SparkSession, source: str, *,
 
 
 def ingest_feed_batch(store: ExposureStore, feed: DataFrame, batch_id: int,
-                      ingest_time: datetime) -> DataFrame:
+                      ingest_time: datetime, origin: str | None = None) -> DataFrame:
     """Validate canonical events, append and fold the valid ones; returns every line's verdict."""
     spark = store.spark
     shared_dir(spark)
@@ -239,7 +236,7 @@ def ingest_feed_batch(store: ExposureStore, feed: DataFrame, batch_id: int,
         rejected = checked.where(~F.col("accepted")).count()
         store.record_batch(batch_id, "event_feed", snapshot, started,
                            checked.select("source_file").distinct().count(), total, rejected,
-                           appended, current_rows, buckets)
+                           appended, current_rows, buckets, origin)
     return checked.select("source_file", "line_no", "event_id", "accepted", "errors")
 
 

@@ -115,6 +115,9 @@ def migrate_store(source: ExposureStore, target: ExposureStore, *, dry_run: bool
     back_up_identities(current, f"{target.root}/backup/asset_identities")
     mapping = plan.select("old_asset_id", "new_asset_id")
     target.append_events(_rewrite(events, mapping, EVENT_LOG_COLUMNS), 0)
+    ledger = source.ingested_files_before(-1)
+    if ledger is not None:  # files delivered again stay known
+        target.record_files(ledger, 0)
     snapshot = target.write_snapshot(
         _rewrite(current, mapping, CURRENT_STATE_COLUMNS, ts_lit(migrated_at)), 0)
     target.record_batch(0, "asset_migration", snapshot, started, 0, plan.count(), 0, 0,

@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     # Scan files of up to 10 MiB reach the safety screen's pandas UDF in Arrow
     # batches; 32 files per batch bounds a batch to about 320 MiB.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "32",
+    # Of a repeated key in a scanner's JSON, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.stateStore.providerClass":

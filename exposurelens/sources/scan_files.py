@@ -138,7 +138,8 @@ def xml_problem(data: bytes | None) -> str | None:
     try:
         parser.Parse(data, True)
     except expat.ExpatError:
-        return "malformed_xml"
+        # The parser may stop at the expansion of an entity it has already reported.
+        return "forbidden_entity" if state["entity"] else "malformed_xml"
     if state["entity"]:
         return "forbidden_entity"
     if state["max"] > MAX_XML_DEPTH:
@@ -157,7 +158,10 @@ def json_problem(data: bytes | None) -> str | None:
     if not data:
         return "malformed_json"
     try:
-        value = json.loads(data.decode("utf-8"), parse_constant=_reject_constant)
+        value = json.loads(data.decode("utf-8"), parse_constant=_reject_constant,
+                           parse_int=len)  # only the form matters: integers may have any length
+    except RecursionError:
+        return "too_deep"
     except (UnicodeDecodeError, ValueError):
         return "malformed_json"
     if not isinstance(value, list):

@@ -38,8 +38,10 @@ def start_feed_ingest(lines: DataFrame, store: ExposureStore, checkpoint: str, *
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         stamp = ingest_time or datetime.now().astimezone()
-        verdicts = ingest_feed_batch(store, batch, batch_id, stamp)
-        verdicts.write.mode("overwrite").parquet(f"{store.root}/feed_verdicts/batch={batch_id}")
+        origin = f"{checkpoint}#{batch_id}"
+        number = store.batch_number(origin)
+        verdicts = ingest_feed_batch(store, batch, number, stamp, origin)
+        verdicts.write.mode("overwrite").parquet(f"{store.root}/feed_verdicts/batch={number}")
 
     writer = (lines.writeStream.foreachBatch(ingest_batch)
               .option("checkpointLocation", checkpoint))

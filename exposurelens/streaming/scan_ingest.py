@@ -59,8 +59,11 @@ def start_scan_ingest(files: DataFrame, store: ExposureStore, sources: DataFrame
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         stamp = ingest_time or datetime.now().astimezone()
-        summary = ingest_scan_batch(store, batch, sources, prefixes, batch_id, stamp)
-        summary.write.mode("overwrite").parquet(f"{store.root}/file_summaries/batch={batch_id}")
+        origin = f"{checkpoint}#{batch_id}"
+        number = store.batch_number(origin)
+        if not store.is_committed(number):
+            summary = ingest_scan_batch(store, batch, sources, prefixes, number, stamp, origin=origin)
+            summary.write.mode("overwrite").parquet(f"{store.root}/file_summaries/batch={number}")
 
     writer = (files.writeStream.foreachBatch(ingest_batch)
               .option("checkpointLocation", checkpoint))

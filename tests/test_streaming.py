@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from exposurelens.plans import ingest
 from exposurelens.plans.store import ExposureStore
-from exposurelens.sources.tables import read_table
+from exposurelens.sources.tables import read_table, stream_path
+from exposurelens.streaming import feed_ingest as fi
 from exposurelens.streaming import new_exposure_counts as nc
 from exposurelens.streaming import scan_ingest as si
 
@@ -138,3 +139,17 @@ def test_feed_stream_equals_one_batch(spark, small_dir, scratch_dir):
     assert_same_rows(spark_rows(store.events()), spark_rows(once.events()))
     assert_same_rows(spark_rows(store.current()), spark_rows(once.current()))
     assert fi.feed_verdicts(store).count() == feed.count()
+
+
+def test_streams_share_a_store(spark, small_dir):
+    """Each stream counts its batches from 0; none may be taken for another's."""
+    store = ingest.fresh_store(spark, None, "shared")
+    lines = fi.watch_feed_table(spark, stream_path(small_dir, "event_feed"),
+                             read_table(spark, small_dir, "event_feed").schema)
+    accepted = []
+    for name in ("one", "two"):
+        part = lines.where(f"line_no % 2 = {len(accepted)}")
+        fi.start_feed_ingest(part, store, f"{store.root}/{name}", ingest_time=INGEST).awaitTermination()
+        accepted.append(store.events().count())
+    assert 0 < accepted[0] < accepted[1]
+    assert store.batches().select("origin").distinct().count() == store.batches().count() == 2
