@@ -14,11 +14,11 @@ report or mask what was found; only counts are gathered in between.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from exposurelens.llm.expressions import let
+
 #: Forms by kind, in the order in which spans at one place are listed.
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -64,11 +64,6 @@ def upper_tail(z: Column) -> Column:
                lambda z: 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z)))
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once and written once in the plan."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def randomness(value: Column, alphabet: Column) -> Column:
     """p-value of the hypothesis that ``value`` is drawn evenly from ``alphabet``."""
     codes = F.transform(F.split(value, ""), lambda c: F.position(c, alphabet).cast("double"))

@@ -19,6 +19,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from exposurelens.llm.expressions import let
 from exposurelens.llm.labelled import LEARN_DOCUMENTS, labelled_part
 from exposurelens.llm.links import stored
 
@@ -38,8 +39,8 @@ def bands(text: Column) -> dict[str, Column]:
     share = lambda pattern: F.length(F.regexp_replace(text, pattern, "")) / length
     values = {"symbols": share(r"""[\p{L}\p{M}\p{N}\s.,;:'"?()-]+"""), "capitals": share(r"[^\p{Lu}]+"),
               "variety": F.size(F.array_distinct(words)) / F.size(words), "words": F.size(words)}
-    return {name: reduce(add, ((values[name] >= limit).cast("int") for limit in limits))
-            for name, limits in MEASURES.items()}
+    band = lambda limits: lambda value: reduce(add, ((value >= limit).cast("int") for limit in limits))
+    return {name: let(values[name], band(limits)) for name, limits in MEASURES.items()}
 
 
 def learn_evidence(docs: DataFrame, labels: DataFrame, documents: int = LEARN_DOCUMENTS) -> tuple[dict, float]:
