@@ -11,10 +11,12 @@ order for all, some must agree. The order puts rare shingles first. A document p
 Both prefixes are a little longer than one common shingle needs, so that similar sets always
 share several postings. Documents that do are candidates, and every link is verified on the
 full sets.
-Each posting first compares its documents with the smallest of them. Only where a posting
-then still spans several groups are the pairs across groups compared too. A group of
-thousands of near copies so costs comparisons in proportion to its size, and no link between
-groups is lost. Equal sets are one class from the start.
+Each posting first compares its documents with the smallest of them, its pivot. Where a posting
+then still spans several groups, links across them are looked for too: pair by pair if it has
+few documents, else by what each document changes in the pivot. Two documents of which one
+does not link with the pivot can only link if they share such changes, and are found by the
+rarest. Few of the thousands of variants of one text so meet, and no link between groups is lost.
+Equal sets are one class from the start.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exposurelens.llm.links import components, only_ids, stored
@@ -36,6 +38,8 @@ REMEMBERED = 1_000_000
 FREQUENT = 1 / 2000
 #: Postings that similar sets share at least, unless one has fewer than SMALL_SET shingles.
 SHARED_POSTINGS, SMALL_SET = 3, 16
+#: Documents of one posting that are compared pair by pair at most.
+CROWD = 16
 ODD = 0x9E3779B97F4A7C15
 
 
@@ -184,21 +188,24 @@ def ngram_links(docs: DataFrame, words: int = 5, similarity: str = "0.8") -> Dat
     groups = stored(components(links))
 
     # Postings that still span several groups: compare their documents across groups.
-    member = (shared.select("posting", "doc_id", "size")
+    member = (shared.select("posting", "pivot", "doc_id", "size")
               .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
-    spans = (member.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("posting"))
+    spans = (member.groupBy("posting")
+             .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("documents"))
+             .where("low != high").select("posting", "documents"))
     member = stored(member.join(spans, "posting"))
     shared.unpersist()
-    near_size = F.least("l.size", "r.size") * share.denominator >= F.greatest("l.size", "r.size") * share.numerator
-    left, right = member.alias("l"), member.alias("r")
-    across = (left.join(right, F.expr("l.posting = r.posting and l.doc_id < r.doc_id "
-                                      "and l.component != r.component"))
-              .where(near_size)
+    few = member.where(F.col("documents") <= CROWD)
+    across = (few.alias("l").join(few.alias("r"), F.expr("l.posting = r.posting and l.doc_id < r.doc_id "
+                                                         "and l.component != r.component"))
+              .where(near(F.col("l.size"), F.col("r.size"), share))
               .groupBy(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"))
               .agg((F.count("*") >= F.when(F.min(F.least("l.size", "r.size")) < SMALL_SET, 1)
-                    .otherwise(SHARED_POSTINGS)).alias("enough")).where("enough").select("a", "b")
+                    .otherwise(SHARED_POSTINGS)).alias("enough")).where("enough").select("a", "b"))
+    crowded = (member.where((F.col("documents") > CROWD) & (F.col("doc_id") != F.col("pivot")))
+               .select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"), "component").distinct())
+    across = (across.union(sharing_changes(docs, stored(crowded), words, share)).distinct()
               .join(star, ["a", "b"], "left_anti"))
     more = verified(docs, stored(across), words, share)
     if more.take(1):
@@ -208,14 +215,64 @@ def ngram_links(docs: DataFrame, words: int = 5, similarity: str = "0.8") -> Dat
                     F.coalesce("component", "doc_id").alias("component_id")))
 
 
-def verified(docs: DataFrame, pairs: DataFrame, words: int, share: Fraction) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity."""
+def near(left: Column, right: Column, share: Fraction) -> Column:
+    """Whether sets of these sizes can be similar."""
+    return F.least(left, right) * share.denominator >= F.greatest(left, right) * share.numerator
+
+
+def sharing_changes(docs: DataFrame, pairs: DataFrame, words: int, share: Fraction) -> DataFrame:
+    """Candidate pairs across the components of the documents b that have pivot a.
+
+    Let X and Y be what x and y change in the pivot p. They differ in |X| + |Y| - 2 |X and Y|
+    shingles, and link if that is at most c (|x| + |y|), with c = (1 - share) / (1 + share). Unless
+    both link with p, they so have to share a change. The rarest one that they share is
+    then early in both X and Y, in one order for all, with as many places after it as they have to share.
+    """
+    less, more = share.denominator - share.numerator, share.denominator + share.numerator
+
+    @F.arrow_udf("array<long>")
+    def changes(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([np.setxor1d(np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64),
+                                     assume_unique=True).view(np.int64) for a, b in zip(left, right)],
+                        pa.list_(pa.int64()))
+
+    sized = (with_sets(docs, pairs, words)
+             .select("a", "b", "component", (F.octet_length("a_set") / 8).cast("long").alias("pivot_size"),
+                     (F.octet_length("b_set") / 8).cast("long").alias("size"),
+                     changes("a_set", "b_set").alias("changes")))
+    changed = stored(sized.select("a", "b", "component", "pivot_size", "size", F.size("changes").alias("n"),
+                                  F.explode("changes").alias("change")))
+    times = changed.groupBy("a", "change").agg(F.count("*").alias("times"))
+    rank = F.row_number().over(Window.partitionBy("a", "b").orderBy("times", "change"))
+    # Of the changes of a document, at most as many are not shared as it differs from a similar one.
+    early = (changed.join(times, ["a", "change"]).withColumn("rank", rank)
+             .where((F.col("rank") <= F.floor(F.col("size") * less / share.numerator) + 1) & (F.col("times") > 1)))
+    has_to_share = f"(l.n + r.n) * {more} - (l.size + r.size) * {less}"  # times 2 * more
+    after = lambda side: F.expr(f"({side}.n + 1 - {side}.rank) * {2 * more} >= {has_to_share}")
+    return (early.alias("l").join(early.alias("r"), F.expr("l.a = r.a and l.change = r.change and l.b < r.b "
+                                                           "and l.component != r.component")
+                                  & near(F.col("l.size"), F.col("r.size"), share) & after("l") & after("r"))
+            .select(F.col("l.b").alias("a"), F.col("r.b").alias("b")).distinct())
+
+
+def with_sets(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """``pairs`` (a, b) with the shingle sets of both documents, a_set and b_set."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     @F.arrow_udf("binary")
     def set_of(texts: pa.Array) -> pa.Array:
         return pa.array([shingle_set(t.as_py(), words).tobytes() for t in texts], pa.binary())
 
+    # Kept on the executors' disks: lost ones are computed again.
+    sets = (only_ids(docs, stored(ids), "doc_id").select("doc_id", set_of("text").alias("shingles"))
+            .persist(StorageLevel.DISK_ONLY))
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
+    return pairs.join(side("a"), "a").join(side("b"), "b")
+
+
+def verified(docs: DataFrame, pairs: DataFrame, words: int, share: Fraction) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets reach the similarity."""
+
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
@@ -225,11 +282,4 @@ def verified(docs: DataFrame, pairs: DataFrame, words: int, share: Fraction) ->
             out.append(both * share.denominator >= (len(a) + len(b) - both) * share.numerator)
         return pa.array(out, pa.bool_())
 
-    # Kept on the executors' disks: lost ones are computed again.
-    sets = (only_ids(docs, stored(ids), "doc_id").select("doc_id", set_of("text").alias("shingles"))
-            .persist(StorageLevel.DISK_ONLY))
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
-    found = stored(pairs.join(side("a"), "a").join(side("b"), "b")
-                   .where(similar("a_set", "b_set")).select("a", "b").distinct())
-    sets.unpersist()
-    return found
+    return stored(with_sets(docs, pairs, words).where(similar("a_set", "b_set")).select("a", "b").distinct())
