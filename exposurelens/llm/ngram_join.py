@@ -28,7 +28,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposurelens.llm.links import components, only_ids, stored
@@ -76,13 +77,19 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return total[np.r_[True, total[1:] != total[:-1]]]
 
 
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def postings(shingles: np.ndarray, frequent: np.ndarray, share: Fraction) -> np.ndarray:
     """The postings of one set, given the sorted hashes of all frequent shingles."""
     n = len(shingles)
     if not n:
         return shingles
-    common = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles \
-        if len(frequent) else np.zeros(n, bool)
+    common = among(shingles, frequent)
     rare = shingles[~common]
     own = n - -(-share.numerator * n // share.denominator)  # most shingles that a similar set lacks
     single = rare[:own + SHARED_POSTINGS]
@@ -144,10 +151,10 @@ def ngram_links(docs: DataFrame, words: int = 5, similarity: str = "0.8") -> Dat
     sets = rows.where("size is not null").select("doc_id", "size", "digest")
     least = max(3, int(sets.count() * FREQUENT))
     # At most (shingles per document) / FREQUENT of them exist, whatever the number of documents.
-    frequent = np.sort(np.array([r[0] for r in rows.where("token is not null").groupBy("token")
-                                 .agg(F.sum("times").alias("times")).where(F.col("times") >= least)
-                                 .select("token").collect()], np.int64).view(np.uint64))
-    known = docs.sparkSession.sparkContext.broadcast(frequent)
+    frequent = np.array(rows.where("token is not null").groupBy("token").agg(F.sum("times").alias("times"))
+                        .where(F.col("times") >= least).collect(), np.int64).reshape(-1, 2)
+    frequent = frequent[np.argsort(frequent[:, 0].view(np.uint64))]
+    known = docs.sparkSession.sparkContext.broadcast((frequent[:, 0].copy().view(np.uint64), frequent[:, 1].copy()))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
@@ -159,7 +166,7 @@ def ngram_links(docs: DataFrame, words: int = 5, similarity: str = "0.8") -> Dat
                 if not len(shingles) or digest in seen:
                     continue  # an equal set of this task stands for it
                 seen.add(digest)
-                found.append(postings(shingles, known.value, share).view(np.int64))
+                found.append(postings(shingles, known.value[0], share).view(np.int64))
                 ids.append(doc.as_py())
                 sizes.append(len(shingles))
             if not ids:
@@ -205,7 +212,7 @@ def ngram_links(docs: DataFrame, words: int = 5, similarity: str = "0.8") -> Dat
                     .otherwise(SHARED_POSTINGS)).alias("enough")).where("enough").select("a", "b"))
     crowded = (member.where((F.col("documents") > CROWD) & (F.col("doc_id") != F.col("pivot")))
                .select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"), "component").distinct())
-    across = (across.union(sharing_changes(docs, stored(crowded), words, share)).distinct()
+    across = (across.union(sharing_changes(docs, stored(crowded), words, share, known)).distinct()
               .join(star, ["a", "b"], "left_anti"))
     more = verified(docs, stored(across), words, share)
     if more.take(1):
@@ -220,7 +227,7 @@ def near(left: Column, right: Column, share: Fraction) -> Column:
     return F.least(left, right) * share.denominator >= F.greatest(left, right) * share.numerator
 
 
-def sharing_changes(docs: DataFrame, pairs: DataFrame, words: int, share: Fraction) -> DataFrame:
+def sharing_changes(docs: DataFrame, pairs: DataFrame, words: int, share: Fraction, frequent: Broadcast) -> DataFrame:
     """Candidate pairs across the components of the documents b that have pivot a.
 
     Let X and Y be what x and y change in the pivot p. They differ in |X| + |Y| - 2 |X and Y|
@@ -230,29 +237,42 @@ def sharing_changes(docs: DataFrame, pairs: DataFrame, words: int, share: Fracti
     """
     less, more = share.denominator - share.numerator, share.denominator + share.numerator
 
-    @F.arrow_udf("array<long>")
-    def changes(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([np.setxor1d(np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64),
-                                     assume_unique=True).view(np.int64) for a, b in zip(left, right)],
-                        pa.list_(pa.int64()))
-
-    sized = (with_sets(docs, pairs, words)
-             .select("a", "b", "component", (F.octet_length("a_set") / 8).cast("long").alias("pivot_size"),
-                     (F.octet_length("b_set") / 8).cast("long").alias("size"),
-                     changes("a_set", "b_set").alias("changes")))
-    changed = stored(sized.select("a", "b", "component", "pivot_size", "size", F.size("changes").alias("n"),
-                                  F.explode("changes").alias("change")))
-    times = changed.groupBy("a", "change").agg(F.count("*").alias("times"))
-    rank = F.row_number().over(Window.partitionBy("a", "b").orderBy("times", "change"))
-    # Of the changes of a document, at most as many are not shared as it differs from a similar one.
-    early = (changed.join(times, ["a", "change"]).withColumn("rank", rank)
-             .where((F.col("rank") <= F.floor(F.col("size") * less / share.numerator) + 1) & (F.col("times") > 1)))
+    @F.arrow_udf("n long, early array<long>")
+    def changes(pivots: pa.Array, others: pa.Array) -> pa.Array:
+        """How many there are, then the first: added shingles, rare ones before frequent ones, then
+        removed ones, where few documents lack a frequent one."""
+        hashes, times = frequent.value
+        numbers, early = [], []
+
+        def by_times(shingles: np.ndarray, sign: int) -> np.ndarray:
+            found = np.zeros(len(shingles), np.int64)
+            common = among(shingles, hashes)
+            found[common] = times[np.searchsorted(hashes, shingles[common])]
+            return shingles[np.argsort(sign * found, kind="stable")]
+
+        for pivot, other in zip(pivots, others):
+            pivot, other = np.frombuffer(pivot.as_py(), np.uint64), np.frombuffer(other.as_py(), np.uint64)
+            added, removed = other[~among(other, pivot)], pivot[~among(pivot, other)]
+            # A similar set differs in so many shingles at most; the next change is shared.
+            enough = len(other) * less // share.numerator + 1
+            numbers.append(len(added) + len(removed))
+            early.append(np.concatenate([by_times(added, 1), by_times(removed, -1)])[:enough].view(np.int64))
+        return pa.StructArray.from_arrays([pa.array(numbers, pa.int64()), pa.array(early, pa.list_(pa.int64()))],
+                                          names=["n", "early"])
+
+    early = (with_sets(docs, pairs, words)
+             .select("a", "b", "component", (F.octet_length("b_set") / 8).cast("long").alias("size"),
+                     changes("a_set", "b_set").alias("changes"))
+             .select("a", "b", "component", "size", "changes.n", F.posexplode("changes.early").alias("before", "change"))
+             .persist(StorageLevel.DISK_ONLY))
     has_to_share = f"(l.n + r.n) * {more} - (l.size + r.size) * {less}"  # times 2 * more
-    after = lambda side: F.expr(f"({side}.n + 1 - {side}.rank) * {2 * more} >= {has_to_share}")
-    return (early.alias("l").join(early.alias("r"), F.expr("l.a = r.a and l.change = r.change and l.b < r.b "
-                                                           "and l.component != r.component")
-                                  & near(F.col("l.size"), F.col("r.size"), share) & after("l") & after("r"))
-            .select(F.col("l.b").alias("a"), F.col("r.b").alias("b")).distinct())
+    after = lambda side: F.expr(f"({side}.n - {side}.before) * {2 * more} >= {has_to_share}")
+    found = stored(early.alias("l").join(early.alias("r"), F.expr("l.a = r.a and l.change = r.change and l.b < r.b "
+                                                                  "and l.component != r.component")
+                                         & near(F.col("l.size"), F.col("r.size"), share) & after("l") & after("r"))
+                   .select(F.col("l.b").alias("a"), F.col("r.b").alias("b")).distinct())
+    early.unpersist()
+    return found
 
 
 def with_sets(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
