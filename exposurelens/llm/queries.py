@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from exposurelens.llm.byte_bpe import decoded, encoded
 from exposurelens.llm.context_tree import score_texts
 from exposurelens.llm.embedding_dedup import embedding_links
+from exposurelens.llm.license_scan import find_licenses
 from exposurelens.llm.ngram_join import ngram_links
 from exposurelens.llm.packing import pack
 from exposurelens.llm.permutation_index import nearest
 from exposurelens.llm.secret_scan import KINDS, find_secrets
 from exposurelens.llm.site_quality import score_quality
+from exposurelens.llm.spelling_variants import spelling_variants
 from exposurelens.llm.token_counts import token_count
 from exposurelens.llm.toxicity import learn_toxicity, score_toxicity
+from exposurelens.llm.vector_codes import compressed, with_label_error
 
 CONTEXT_TOKENS = 4096
 
@@ -104,3 +107,26 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"),
                            site=F.col("source"), section=F.col("lang"))
     return scored.select("doc_id", "source", "lang", "quality", (F.col("quality") >= 0.5).alias("accepted"))
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frequent word with its usual form and the root that its forms lead to."""
+    return spelling_variants(read(spark, folder, "documents")).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four bytes, with what is lost for it and for its label."""
+    codes = with_label_error(compressed(read(spark, folder, "embeddings")))
+    return codes.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document states, by exact phrases and by similar notices."""
+    found = find_licenses(read(spark, folder, "documents"))
+    starts, own = F.col("phrases.start"), F.col("phrases.label")
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    score = F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.similarity"), F.lit(0.0)))
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+                        F.array_min(starts).cast("long").alias("first_word"),
+                        F.array_max(starts).cast("long").alias("last_word"), listed(own).alias("base_labels"),
+                        listed(F.concat(own, "notices.label")).alias("labels"), score.alias("score"))
