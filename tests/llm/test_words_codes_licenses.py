@@ -130,7 +130,7 @@ LICENSED = {
     1: "Some words. Licensed under CC BY-NC 4.0.\nAll rights reserved!",
     2: "This work is licensed under the GNU General Public License, version 3. all Rights  reserved all rights reserved",
     3: "we say: Permission is hereby granted, free of charge, to every person who gets a copy of this software and its "
-       "associated documentation files (the Software), to deal in the Software without any restriction. Thanks",
+       "associated documentation files (the Software), to deal in the Software without restriction. Thanks",
     4: "A licence to kill, all rights were reserved under the terms of a treaty in general, public and private",
     5: None, 6: "", 7: "cc", 8: "cc by", 9: "released under the MIT License " * 40, 10: "é£日 1a",
 }
