@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import measures as m
+from ..operators.medians import with_median
 from ..sources.tables import ExposureTables, resolve
 
 AS_OF = m.AS_OF
@@ -492,19 +493,19 @@ LIMIT 100
 def dwell_by_class(spark: SparkSession, source, *, as_of: datetime = AS_OF) -> DataFrame:
     """Dwell statistics per class with the exact (interpolated) median.
 
-    The exact median keeps each class's distinct dwell values in one aggregation
-    buffer; :func:`exposurelens.plans.lookups.dwell_by_class_approx` is the
-    bounded-memory variant for very large fleets.
+    :func:`exposurelens.plans.lookups.dwell_by_class_approx` needs one pass less.
     """
     cur = m.timed(_t(spark, source).current).select(
         "exposure_class", m.dwell_hours().alias("h"), m.dwell_days().alias("d"))
-    return (cur.groupBy("exposure_class")
-            .agg(F.count(F.lit(1)).alias("exposure_count"),
-                 F.avg("h").alias("avg_dwell_hours"),
-                 F.avg("d").alias("avg_dwell_days"),
-                 F.percentile("h", 0.5).alias("median_dwell_hours"),
-                 F.min("h").alias("min_dwell_hours"),
-                 F.max("h").alias("max_dwell_hours"))
+    stats = (cur.groupBy("exposure_class")
+             .agg(F.count(F.lit(1)).alias("exposure_count"),
+                  F.avg("h").alias("avg_dwell_hours"),
+                  F.avg("d").alias("avg_dwell_days"),
+                  F.min("h").alias("min_dwell_hours"),
+                  F.max("h").alias("max_dwell_hours")))
+    return (with_median(stats, cur, ["exposure_class"], F.col("h"), "median_dwell_hours")
+            .select("exposure_class", "exposure_count", "avg_dwell_hours", "avg_dwell_days",
+                    "median_dwell_hours", "min_dwell_hours", "max_dwell_hours")
             .orderBy(F.desc("avg_dwell_hours"), "exposure_class"))
 
 
@@ -527,11 +528,13 @@ def dwell_by_office(spark: SparkSession, source, *, as_of: datetime = AS_OF) ->
     """Dwell statistics per office with the exact median in days."""
     cur = m.timed(_t(spark, source).current).select(
         "office_id", "office_name", m.dwell_days().alias("d"))
-    return (cur.groupBy("office_id", "office_name")
-            .agg(F.count(F.lit(1)).alias("exposure_count"),
-                 F.avg("d").alias("avg_dwell_days"),
-                 F.percentile("d", 0.5).alias("median_dwell_days"),
-                 F.max("d").alias("max_dwell_days"))
+    stats = (cur.groupBy("office_id", "office_name")
+             .agg(F.count(F.lit(1)).alias("exposure_count"),
+                  F.avg("d").alias("avg_dwell_days"),
+                  F.max("d").alias("max_dwell_days")))
+    return (with_median(stats, cur, ["office_id", "office_name"], F.col("d"), "median_dwell_days")
+            .select("office_id", "office_name", "exposure_count", "avg_dwell_days",
+                    "median_dwell_days", "max_dwell_days")
             .orderBy(F.desc("avg_dwell_days"), "office_id", "office_name"))
 
 

@@ -2,13 +2,13 @@
 
 A scan batch screens every file once (verdict and content hash, checkpointed
 without the contents), quarantines the rejects, routes accepted files to their
-scanner adapter and builds canonical events. Files the store's ledger already
-holds are dropped on the parsed rows, so contents are never shuffled. The
-batch appends its events to its own event-log folder, folds the keys it
-touches into the current-state buckets they fall in, records its files in the
-ledger and commits with one batch record. The observation rows are
-checkpointed once, so the log append, the fold and the per-file summary read
-the same rows without re-parsing the files.
+scanner adapter and builds canonical events. Events that break a rule of the
+canonical model are kept out of the log and the state and listed with their
+reasons. Files the store's ledger already holds are dropped on the parsed rows,
+so contents are never shuffled. The observation rows are checkpointed once, so
+the log append, the fold and the per-file summary read the same rows without
+re-parsing the files. They are kept if another writer commits first, and only
+what depends on the store is done again.
 
 A feed batch validates every line, keeps the earliest copy of a repeated
 event, appends the events the log does not hold yet (checked on event date and
@@ -28,15 +28,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.measures import ts_lit
+from ..functions.stages import materialized
 from ..operators import events as ev
 from ..operators import observations as ob
 from ..operators import upsert
-from ..operators.validate import validated_feed
+from ..operators.validate import event_errors, validated_feed
 from ..session import shared_dir
+from ..sources import masscan
 from ..sources import scan_files as sf
-from ..sources.tables import (EVENT_FEED, MAC_PREFIXES, SCAN_FILES, SCAN_SOURCES,
+from ..sources.tables import (EVENT_FEED, MAC_PREFIXES, RESCAN_FILES, SCAN_FILES, SCAN_SOURCES,
                               read_table)
-from .store import FILE_KEYS, ExposureStore, fold_into
+from .store import (FEED_VERDICTS, FILE_KEYS, FILE_SUMMARIES, INGESTED_FILES, QUARANTINED_FILES,
+                    REJECTED_FINDINGS, Attempt, ExposureStore, commit_batch, fold_into)
 
 
 def fresh_store(spark: SparkSession, base_dir: str | None, name: str) -> ExposureStore:
@@ -45,67 +48,100 @@ def fresh_store(spark: SparkSession, base_dir: str | None, name: str) -> Exposur
     return ExposureStore(spark, root, base_dir)
 
 
-def _candidates(obs_with_payload: DataFrame, batch_id: int, created_at: Column) -> DataFrame:
-    order = upsert.order_key(batch_id + 1, created_at, F.col("_path"),
-                             F.col("_pos_a") * F.lit(1_000_000) + F.col("_pos_b"))
+def _candidates(obs_with_payload: DataFrame, created_at: Column) -> DataFrame:
+    order = upsert.order_key(1, created_at, F.col("path"),
+                             F.col("pos_a") * F.lit(1_000_000) + F.col("pos_b"))
     return ev.current_rows(obs_with_payload, created_at, F.col("aggregation"), order)
 
 
+def with_events(obs: DataFrame) -> DataFrame:
+    """Observation rows with their canonical event as ``payload`` and all its ``errors``.
+
+    Findings that an adapter could not read come with errors already.
+    """
+    built = materialized(obs, ev.canonical_event(obs).alias("payload"))
+    return built.withColumn("errors", F.when(F.size("errors") > 0, F.col("errors"))
+                            .otherwise(event_errors(F.col("payload"))))
+
+
+def log_observations(store: ExposureStore, obs: DataFrame, kind: str, ingest_time: datetime) -> None:
+    """Append the events of observation rows that the log does not hold yet, and fold them.
+
+    The rows come from :func:`with_events`. Events arrive in the order of their
+    times. Those with errors are listed among the rejected findings.
+    """
+    now = ts_lit(ingest_time)
+    valid = obs.where(F.size("errors") == 0)
+
+    def attempt_batch(attempt: Attempt) -> tuple[None, dict]:
+        fresh = store.new_events(ev.event_log_rows(valid, now, F.col("aggregation"))).checkpoint()
+        store.append_events(fresh, attempt)
+        rejected = obs.where(F.size("errors") > 0).select(*REJECT_COLUMNS)
+        store.write(REJECTED_FINDINGS, rejected, attempt)
+        added = valid.join(fresh.select("event_id"), "event_id", "left_semi").dropDuplicates(["event_id"])
+        order = upsert.order_key(1, F.col("event_time"), F.col("event_id"), F.lit(0))
+        rows = ev.current_rows(added, now, F.col("aggregation"), order)
+        return None, {"kind": kind, "rows_in": obs.count(), "rows_rejected": rejected.count(),
+                      "events_appended": fresh.count(), **fold_into(store, rows, attempt, upsert.fold_touched)}
+
+    commit_batch(store, attempt_batch)
+
+
+REJECT_COLUMNS = ("path", "scanner_type", "office_id", "scan_run_id", "pos_a", "pos_b", "event_id",
+                  "ip", "dst_port", "exposure_class", "errors")
+
+
 def ingest_scan_batch(store: ExposureStore, files: DataFrame, sources: DataFrame,
-                      prefixes: DataFrame, batch_id: int, ingest_time: datetime,
-                      scanner_types: tuple[str, ...] | None = None,
-                      origin: str | None = None) -> DataFrame:
+                      prefixes: DataFrame, ingest_time: datetime,
+                      scanner_types: tuple[str, ...] | None = None, origin: str | None = None,
+                      adapters: dict[str, ob.Adapter] | None = None) -> DataFrame:
     """Ingest one batch of scan files; returns the per-file summary.
 
-    Re-running a committed batch changes nothing: its events are already in
-    the log and the batch record exists.
+    ``origin`` names the batch: once a batch of that name is committed, running it
+    again changes nothing and gives no rows. ``adapters`` are the scanners to
+    ingest by type, the registered ones by default.
     """
     spark = store.spark
     shared_dir(spark)
-    if store.is_committed(batch_id):
+    if origin is not None and store.has_committed(origin):
         return spark.createDataFrame([], SUMMARY_SCHEMA)
-    started = datetime.now(timezone.utc)
+    adapters = ob.ADAPTERS if adapters is None else adapters
     now = ts_lit(ingest_time)
-    screened = sf.screen(files, sources)
+    screened = sf.screen(files, sources, ob.file_formats(adapters))
     if scanner_types is not None:
         screened = screened.where(F.col("scanner_type").isin(*scanner_types))
+        adapters = {kind: adapter for kind, adapter in adapters.items() if kind in scanner_types}
 
     # One pass over the contents gives every file's verdict and hash; the
     # quarantine, the ledger and the summary read this small table, and only
     # the parse of accepted files reads the contents again.
-    verdicts = (screened.withColumn("file_hash", F.sha2(F.col("content"), 256))
-                .drop("content").checkpoint())
-    store.append_quarantine(sf.quarantine_records(sf.rejected(verdicts), ingest_time), batch_id)
-
-    accepted = (screened.where(F.col("error_type").isNull())
-                .withColumn("file_hash", F.sha2(F.col("content"), 256)))
-    obs = ob.route(accepted, prefixes, now)
-    seen = store.ingested_files_before(batch_id)
-    if seen is not None:
-        # Files another batch ingested add nothing; the check runs on parsed
-        # rows, so file contents are never shuffled.
-        obs = obs.join(seen, list(FILE_KEYS), "left_anti")
-    obs = obs.withColumn("payload", ev.canonical_event(obs)).checkpoint()
-
-    logged = ev.event_log_rows(obs, now, F.col("aggregation"))
-    fresh = logged.dropDuplicates(["event_id"]).checkpoint()
-    store.append_events(fresh, batch_id)
-    ingested = verdicts.where(F.col("error_type").isNull()).select(*FILE_KEYS)
-    store.record_files(ingested if seen is None else
-                       ingested.join(seen, list(FILE_KEYS), "left_anti"), batch_id)
-
-    fresh_obs = obs.select("*", F.col("path").alias("_path"), F.col("pos_a").alias("_pos_a"),
-                           F.col("pos_b").alias("_pos_b"))
-    candidates = _candidates(fresh_obs, batch_id, now)
-    prior = store.current()
-    snapshot, buckets, current_rows = fold_into(store, candidates, batch_id, upsert.fold_touched)
-
-    summary = file_summary(verdicts, obs, fresh_obs, prior).checkpoint()
-    counts = summary.agg(F.count(F.lit(1)), F.count_if(F.col("error_type").isNotNull()),
-                         F.sum("events")).collect()[0]
-    store.record_batch(batch_id, "scan_files", snapshot, started, counts[0], counts[0],
-                       counts[1], fresh.count(), current_rows, buckets, origin)
-    return summary
+    hashed = screened.withColumn("file_hash", F.sha2(F.col("content"), 256))
+    verdicts = hashed.drop("content").checkpoint()
+    accepted = hashed.where(F.col("error_type").isNull())
+    found = ob.route(accepted, prefixes, now, adapters)
+    found = with_events(found).checkpoint()
+
+    def attempt_batch(attempt: Attempt) -> tuple[DataFrame, dict]:
+        seen = store.ingested_files()
+        fresh = found if seen is None else found.join(seen, list(FILE_KEYS), "left_anti")
+        obs = fresh.where(F.size("errors") == 0)
+        store.write(QUARANTINED_FILES, sf.quarantine_records(sf.rejected(verdicts), ingest_time), attempt)
+        store.write(REJECTED_FINDINGS, fresh.where(F.size("errors") > 0).select(*REJECT_COLUMNS), attempt)
+        events = ev.event_log_rows(obs, now, F.col("aggregation")).dropDuplicates(["event_id"]).checkpoint()
+        store.append_events(events, attempt)
+        ingested = verdicts.where(F.col("error_type").isNull()).select(*FILE_KEYS).distinct()
+        store.write(INGESTED_FILES, ingested if seen is None else
+                    ingested.join(seen, list(FILE_KEYS), "left_anti"), attempt)
+        prior = store.current()
+        state = fold_into(store, _candidates(obs, now), attempt, upsert.fold_touched)
+        summary = file_summary(verdicts, obs, prior).checkpoint()
+        store.write(FILE_SUMMARIES, summary, attempt)
+        counts = summary.agg(F.count(F.lit(1)), F.count_if(F.col("error_type").isNotNull())).first()
+        return summary, {"kind": "scan_files", "files": counts[0], "rows_in": counts[0],
+                         "rows_rejected": counts[1], "events_appended": events.count(),
+                         "origin": origin, **state}
+
+    return commit_batch(store, attempt_batch)
 
 
 SUMMARY_SCHEMA = ("path string, scanner_type string, office_id string, status string, "
@@ -113,8 +149,7 @@ SUMMARY_SCHEMA = ("path string, scanner_type string, office_id string, status st
                   "updated_exposures bigint")
 
 
-def file_summary(screened: DataFrame, obs: DataFrame, fresh_obs: DataFrame,
-                 prior: DataFrame) -> DataFrame:
+def file_summary(screened: DataFrame, obs: DataFrame, prior: DataFrame) -> DataFrame:
     """Per file: status, events appended, and exposures it created or updated.
 
     A file creates an exposure when the key was not in the prior state and the
@@ -122,18 +157,18 @@ def file_summary(screened: DataFrame, obs: DataFrame, fresh_obs: DataFrame,
     update.
     """
     keys = ["office_id", "exposure_id"]
-    first = (fresh_obs.groupBy(*keys)
+    first = (obs.groupBy(*keys)
              .agg(F.min_by("path", F.struct("path", "pos_a", "pos_b")).alias("first_path")))
     known = prior.select(*keys).join(first.select(*keys), keys, "left_semi") \
         .withColumn("known", F.lit(True))
-    touched = (fresh_obs.select("path", *keys).distinct()
+    touched = (obs.select("path", *keys).distinct()
                .join(first, keys, "left").join(known, keys, "left"))
     per_file_keys = touched.groupBy("path").agg(
         F.count_if(F.col("known").isNull() & (F.col("first_path") == F.col("path")))
         .alias("new_exposures"),
         F.count_if(~(F.col("known").isNull() & (F.col("first_path") == F.col("path"))))
         .alias("updated_exposures"))
-    events = fresh_obs.groupBy("path").agg(F.count(F.lit(1)).alias("events"))
+    events = obs.groupBy("path").agg(F.count(F.lit(1)).alias("events"))
     files = screened.select("path", "scanner_type", "office_id", "error_type")
     return (files.join(events, "path", "left").join(per_file_keys, "path", "left")
             .select("path", "scanner_type", "office_id",
@@ -155,8 +190,7 @@ def _run_scan_ingest(spark: SparkSession, source: str, name: str,
                      scanner_types: tuple[str, ...] | None, ingest_time: datetime):
     store = fresh_store(spark, source, name)
     files, sources, prefixes = _scan_inputs(spark, source)
-    summary = ingest_scan_batch(store, files, sources, prefixes, store.last_batch_id() + 1,
-                                ingest_time, scanner_types)
+    summary = ingest_scan_batch(store, files, sources, prefixes, ingest_time, scanner_types)
     return store, summary
 
 
@@ -194,8 +228,52 @@ def quarantine_scan_files(spark: SparkSession, source: str, *,
     """
     store = fresh_store(spark, source, "quarantine")
     rejects = sf.rejected_scan_files(spark, source).checkpoint()
-    store.append_quarantine(sf.quarantine_records(rejects, quarantined_at), 0)
-    return rejects.orderBy("path")
+
+    def attempt_batch(attempt: Attempt) -> tuple[DataFrame, dict]:
+        store.write(QUARANTINED_FILES, sf.quarantine_records(rejects, quarantined_at), attempt)
+        return rejects.orderBy("path"), {"kind": "quarantine", "files": rejects.count()}
+
+    return commit_batch(store, attempt_batch)
+
+
+def quarantine_scan_findings(spark: SparkSession, source: str, *,
+                             ingest_time: datetime = INGEST_TIME) -> DataFrame:
+    """Ingest all scan and rescan files and list the findings that were kept out, with reasons.
+
+    A finding is kept out if its adapter cannot read it or if its event breaks a
+    rule of the canonical model: a required value is missing, a value is not in
+    its list or range, or values contradict each other. One row per finding: its
+    file, place in the file (host and port, or array element), address, class and
+    all reasons. The log and the state of the fresh store hold only valid events.
+    """
+    store = fresh_store(spark, source, "findings")
+    files, sources, prefixes = _scan_inputs(spark, source)
+    files = files.unionByName(read_table(spark, source, RESCAN_FILES))
+    ingest_scan_batch(store, files, sources, prefixes, ingest_time)
+    return store.written(REJECTED_FINDINGS).orderBy("path", "pos_a", "pos_b")
+
+
+MASSCAN = ob.Adapter(lambda files, prefixes, ingest_time: ob.port_observations(
+    masscan.port_rows(files), prefixes, ingest_time), file_format="json_array")
+
+
+def ingest_masscan_scans(spark: SparkSession, source: str, *,
+                         ingest_time: datetime = INGEST_TIME) -> DataFrame:
+    """Ingest the masscan sweeps among all scan and rescan files; one row per open port found.
+
+    The adapter is registered for this run beside the built-in ones, which stay as they are.
+    """
+    store = fresh_store(spark, source, "masscan")
+    files, sources, prefixes = _scan_inputs(spark, source)
+    files = files.unionByName(read_table(spark, source, RESCAN_FILES))
+    adapters = dict(ob.ADAPTERS)
+    ob.register_adapter("masscan", MASSCAN, adapters)
+    ingest_scan_batch(store, files, sources, prefixes, ingest_time, ("masscan",), adapters=adapters)
+    accepted = sf.screen(files, sources, ob.file_formats(adapters)).where(
+        F.col("error_type").isNull() & (F.col("scanner_type") == "masscan"))
+    return (masscan.port_rows(accepted)
+            .select("path", "office_id", "scanner_id", "ip", "transport", "port", "event_time", "asset_id")
+            .orderBy("path", "ip", "transport", "port"))
 
 
 def finding_outcomes(spark: SparkSession, source: str, *,
@@ -210,34 +288,39 @@ def finding_outcomes(spark: SparkSession, source: str, *,
 # ------------------------------------------------------------ canonical feed
 
 
-def ingest_feed_batch(store: ExposureStore, feed: DataFrame, batch_id: int,
-                      ingest_time: datetime, origin: str | None = None) -> DataFrame:
-    """Validate canonical events, append and fold the valid ones; returns every line's verdict."""
-    spark = store.spark
-    shared_dir(spark)
-    started = datetime.now(timezone.utc)
+def ingest_feed_batch(store: ExposureStore, feed: DataFrame, ingest_time: datetime,
+                      origin: str | None = None) -> DataFrame:
+    """Validate canonical events, append and fold the valid ones; returns every line's verdict.
+
+    Once a batch named ``origin`` is committed, running it again only validates.
+    """
+    shared_dir(store.spark)
     now = ts_lit(ingest_time)
     checked = validated_feed(feed).checkpoint()
+    verdicts = checked.select("source_file", "line_no", "event_id", "accepted", "errors")
+    if origin is not None and store.has_committed(origin):
+        return verdicts
     # A repeated event counts once: its earliest received copy.
     earliest = Window.partitionBy("event_id").orderBy("received_at", "source_file", "line_no")
     valid = (checked.where(F.col("accepted"))
              .withColumn("_copy", F.row_number().over(earliest))
-             .where(F.col("_copy") == 1).drop("_copy"))
-    logged = ev.event_log_rows(valid, now)
-    fresh = store.new_events(logged, batch_id).checkpoint()
-    appended = fresh.count()
-    if not store.is_committed(batch_id):
-        store.append_events(fresh, batch_id)
-        fresh_valid = valid.join(fresh.select("event_id"), "event_id", "left_semi")
-        rows = ev.current_rows(fresh_valid, now, order=upsert.order_key(
-            batch_id + 1, F.col("received_at"), F.col("source_file"), F.col("line_no")))
-        snapshot, buckets, current_rows = fold_into(store, rows, batch_id, upsert.fold_touched)
-        total = checked.count()
-        rejected = checked.where(~F.col("accepted")).count()
-        store.record_batch(batch_id, "event_feed", snapshot, started,
-                           checked.select("source_file").distinct().count(), total, rejected,
-                           appended, current_rows, buckets, origin)
-    return checked.select("source_file", "line_no", "event_id", "accepted", "errors")
+             .where(F.col("_copy") == 1).drop("_copy")).checkpoint()
+
+    def attempt_batch(attempt: Attempt) -> tuple[DataFrame, dict]:
+        fresh = store.new_events(ev.event_log_rows(valid, now)).checkpoint()
+        store.append_events(fresh, attempt)
+        store.write(FEED_VERDICTS, verdicts, attempt)
+        rows = ev.current_rows(valid.join(fresh.select("event_id"), "event_id", "left_semi"), now,
+                               order=upsert.order_key(1, F.col("received_at"), F.col("source_file"),
+                                                      F.col("line_no")))
+        state = fold_into(store, rows, attempt, upsert.fold_touched)
+        counts = checked.agg(F.count_distinct("source_file"), F.count(F.lit(1)),
+                             F.count_if(~F.col("accepted"))).first()
+        return verdicts, {"kind": "event_feed", "files": counts[0], "rows_in": counts[1],
+                          "rows_rejected": counts[2], "events_appended": fresh.count(),
+                          "origin": origin, **state}
+
+    return commit_batch(store, attempt_batch)
 
 
 def ingest_canonical_events(spark: SparkSession, source: str, *,
@@ -245,7 +328,7 @@ def ingest_canonical_events(spark: SparkSession, source: str, *,
     """Validate the event feed of the folder's tables; one verdict per feed line."""
     store = fresh_store(spark, source, "feed")
     feed = read_table(spark, source, EVENT_FEED)
-    result = ingest_feed_batch(store, feed, store.last_batch_id() + 1, ingest_time)
+    result = ingest_feed_batch(store, feed, ingest_time)
     return result.orderBy("source_file", "line_no")
 
 
@@ -275,14 +358,15 @@ def upsert_current_state(spark: SparkSession, source: str, *,
     """
     store = fresh_store(spark, source, "upsert")
     shared_dir(spark)
-    started = datetime.now(timezone.utc)
-    events = store.events()
-    prior = store.current()
-    folded = upsert.fold(prior, upsert.candidates_from_event_log(events),
-                         by_event_time=by_event_time)
-    snapshot = store.write_snapshot(folded, 0)
-    store.record_batch(0, "event_log_fold", snapshot, started, 0, 0, 0, 0,
-                       spark.read.parquet(snapshot).count())
+
+    def attempt_batch(attempt: Attempt) -> tuple[None, dict]:
+        folded = upsert.fold(store.current(), upsert.candidates_from_event_log(store.events()),
+                             by_event_time=by_event_time)
+        snapshot = store.write_snapshot(folded, attempt)
+        return None, {"kind": "event_log_fold", "snapshot": snapshot,
+                      "current_rows": spark.read.parquet(snapshot).count()}
+
+    commit_batch(store, attempt_batch)
     state = store.current()
     return state.select("office_id", "exposure_id", "exposure_class", "status", "severity",
                         "risk_score", "confidence", "dst_ip", "dst_port", "protocol",

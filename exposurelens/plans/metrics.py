@@ -74,7 +74,6 @@ def ingest_run_metrics(spark: SparkSession, source: str, *,
     """Ingest a folder's scan files, then its event feed, and report both batches."""
     store = fresh_store(spark, source, "metrics")
     files, sources, prefixes = _scan_inputs(spark, source)
-    first = store.last_batch_id() + 1
-    ingest_scan_batch(store, files, sources, prefixes, first, ingest_time)
-    ingest_feed_batch(store, read_table(spark, source, EVENT_FEED), first + 1, ingest_time)
+    ingest_scan_batch(store, files, sources, prefixes, ingest_time)
+    ingest_feed_batch(store, read_table(spark, source, EVENT_FEED), ingest_time)
     return batch_metrics(store).orderBy("batch_id", "metric", "office_id", "exposure_class")

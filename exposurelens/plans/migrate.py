@@ -27,7 +27,7 @@ from ..functions.measures import AS_OF, ts_lit
 from ..schema import CURRENT_STATE_COLUMNS, EVENT_LOG_COLUMNS
 from ..session import shared_dir
 from .ingest import fresh_store
-from .store import ExposureStore
+from .store import INGESTED_FILES, Attempt, ExposureStore, commit_batch
 
 BACKUP_COLUMNS = ("id", "office_id", "exposure_id", "asset_id", "asset_mac", "asset_hostname",
                   "asset_ip")
@@ -111,18 +111,20 @@ def migrate_store(source: ExposureStore, target: ExposureStore, *, dry_run: bool
     plan = migration_plan(current, events).checkpoint()
     if dry_run:
         return plan
-    started = datetime.now(migrated_at.tzinfo)
     back_up_identities(current, f"{target.root}/backup/asset_identities")
     mapping = plan.select("old_asset_id", "new_asset_id")
-    target.append_events(_rewrite(events, mapping, EVENT_LOG_COLUMNS), 0)
-    ledger = source.ingested_files_before(-1)
-    if ledger is not None:  # files delivered again stay known
-        target.record_files(ledger, 0)
-    snapshot = target.write_snapshot(
-        _rewrite(current, mapping, CURRENT_STATE_COLUMNS, ts_lit(migrated_at)), 0)
-    target.record_batch(0, "asset_migration", snapshot, started, 0, plan.count(), 0, 0,
-                        spark.read.parquet(snapshot).count())
-    return plan
+
+    def attempt_batch(attempt: Attempt) -> tuple[DataFrame, dict]:
+        target.append_events(_rewrite(events, mapping, EVENT_LOG_COLUMNS), attempt)
+        ledger = source.ingested_files()
+        if ledger is not None:  # files delivered again stay known
+            target.write(INGESTED_FILES, ledger, attempt)
+        snapshot = target.write_snapshot(
+            _rewrite(current, mapping, CURRENT_STATE_COLUMNS, ts_lit(migrated_at)), attempt)
+        return plan, {"kind": "asset_migration", "snapshot": snapshot, "rows_in": plan.count(),
+                      "current_rows": spark.read.parquet(snapshot).count()}
+
+    return commit_batch(target, attempt_batch)
 
 
 def migrate_asset_ids(spark: SparkSession, source: str, *, dry_run: bool = False,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import measures as m
+from ..operators.medians import with_median
 from ..functions.stages import materialized
 from ..sources.tables import resolve
 
@@ -801,14 +802,16 @@ def live_dwell_by_class(spark: SparkSession, source, *, as_of: datetime = AS_OF,
     """Dwell statistics of live exposures per class, with the exact median."""
     cur = m.timed(m.live(_current(spark, source, office_id))).select(
         "exposure_class", "severity", "risk_score", m.dwell_days().alias("d"))
-    return (cur.groupBy("exposure_class")
-            .agg(F.count(F.lit(1)).alias("exposure_count"),
-                 F.avg("d").alias("avg_dwell_days"),
-                 F.percentile("d", 0.5).alias("median_dwell_days"),
-                 F.min("d").alias("min_dwell_days"),
-                 F.max("d").alias("max_dwell_days"),
-                 F.avg("severity").alias("avg_severity"),
-                 F.sum("risk_score").alias("total_risk_score"))
+    stats = (cur.groupBy("exposure_class")
+             .agg(F.count(F.lit(1)).alias("exposure_count"),
+                  F.avg("d").alias("avg_dwell_days"),
+                  F.min("d").alias("min_dwell_days"),
+                  F.max("d").alias("max_dwell_days"),
+                  F.avg("severity").alias("avg_severity"),
+                  F.sum("risk_score").alias("total_risk_score")))
+    return (with_median(stats, cur, ["exposure_class"], F.col("d"), "median_dwell_days")
+            .select("exposure_class", "exposure_count", "avg_dwell_days", "median_dwell_days",
+                    "min_dwell_days", "max_dwell_days", "avg_severity", "total_risk_score")
             .orderBy(F.desc("avg_dwell_days"), "exposure_class"))
 
 

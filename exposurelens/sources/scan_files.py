@@ -16,6 +16,7 @@ tasks, and oversized files never leave the JVM.
 from __future__ import annotations
 
 import json
+import re
 from datetime import datetime
 from xml.parsers import expat
 
@@ -29,7 +30,8 @@ from ..operators.ranking import with_global_position
 
 MAX_FILE_BYTES = 10 * 1024 * 1024
 MAX_XML_DEPTH = 50
-SUPPORTED_SCANNERS = ("nmap", "nuclei")
+#: How the files of the built-in scanners are screened, by scanner type.
+FILE_FORMATS = {"nmap": "nmap_xml", "nuclei": "json_array"}
 
 ERROR_MESSAGES = {
     "unsupported_scanner": "No adapter for this folder's scanner type",
@@ -111,6 +113,10 @@ def manifest_of(files: DataFrame, sources: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- screen
 
 
+#: The XML parser's error code for entities that expand to far more text than the file holds.
+AMPLIFICATION_LIMIT = 43
+
+
 def xml_problem(data: bytes | None) -> str | None:
     """Why an nmap XML document must be rejected, or None when it is safe to parse."""
     if not data:
@@ -137,9 +143,10 @@ def xml_problem(data: bytes | None) -> str | None:
     parser.DefaultHandler = lambda _text: None
     try:
         parser.Parse(data, True)
-    except expat.ExpatError:
-        # The parser may stop at the expansion of an entity it has already reported.
-        return "forbidden_entity" if state["entity"] else "malformed_xml"
+    except expat.ExpatError as error:
+        # Expanding an entity that it has already reported may exceed the parser's own limit.
+        blown_up = state["entity"] and error.code == AMPLIFICATION_LIMIT
+        return "forbidden_entity" if blown_up else "malformed_xml"
     if state["entity"]:
         return "forbidden_entity"
     if state["max"] > MAX_XML_DEPTH:
@@ -153,50 +160,82 @@ def _reject_constant(_name):
     raise ValueError("not a JSON number")
 
 
+def _loads(text: str):
+    # Only the form matters here, and integers may have any length.
+    return json.loads(text, parse_constant=_reject_constant, parse_int=len)
+
+
+# Strings, which may hold brackets, and the brackets themselves.
+_JSON_MARKS = re.compile(r'"(?:[^"\\]|\\.)*"|[\[{\]}]', re.DOTALL)
+
+
+def _check_deep_json(text: str) -> None:
+    """Raise ValueError unless ``text`` is valid JSON, however deep it nests.
+
+    Each object or array is checked once it closes, with a number in place of
+    every one inside it.
+    """
+    open_parts: list[list[str]] = [[]]
+    done = 0
+    for mark in _JSON_MARKS.finditer(text):
+        if mark[0] in "[{":
+            open_parts[-1].append(text[done:mark.start()])
+            open_parts.append([])
+            done = mark.start()
+        elif mark[0] in "]}":
+            if len(open_parts) == 1:
+                raise ValueError("closing bracket without an opening one")
+            closed = open_parts.pop()
+            _loads("".join(closed) + text[done:mark.end()])
+            open_parts[-1].append("0")
+            done = mark.end()
+    if len(open_parts) > 1:
+        raise ValueError("bracket left open")
+    _loads("".join(open_parts[0]) + text[done:])
+
+
 def json_problem(data: bytes | None) -> str | None:
-    """Why a Nuclei result file must be rejected, or None when it is a JSON array."""
+    """Why a JSON result file must be rejected, or None when it is a JSON array."""
     if not data:
         return "malformed_json"
     try:
-        value = json.loads(data.decode("utf-8"), parse_constant=_reject_constant,
-                           parse_int=len)  # only the form matters: integers may have any length
-    except RecursionError:
-        return "too_deep"
-    except (UnicodeDecodeError, ValueError):
+        text = data.decode("utf-8")
+        try:
+            is_array = isinstance(_loads(text), list)
+        except RecursionError:
+            _check_deep_json(text)
+            is_array = text.lstrip()[0] == "["
+    except ValueError:
         return "malformed_json"
-    if not isinstance(value, list):
-        return "not_array"
-    return None
+    return None if is_array else "not_array"
+
+
+SCREENS = {"nmap_xml": xml_problem, "json_array": json_problem}
 
 
 @pandas_udf(StringType())
-def _content_problem(content: pd.Series, scanner_type: pd.Series) -> pd.Series:
-    out = []
-    for data, kind in zip(content, scanner_type):
-        if data is None or kind is None:
-            out.append(None)
-        elif kind == "nmap":
-            out.append(xml_problem(bytes(data)))
-        else:
-            out.append(json_problem(bytes(data)))
-    return pd.Series(out, dtype="object")
-
-
-def screen(files: DataFrame, sources: DataFrame) -> DataFrame:
+def _content_problem(content: pd.Series, file_format: pd.Series) -> pd.Series:
+    return pd.Series([None if data is None or kind is None else SCREENS[kind](bytes(data))
+                      for data, kind in zip(content, file_format)], dtype="object")
+
+
+def screen(files: DataFrame, sources: DataFrame, formats: dict[str, str] = FILE_FORMATS) -> DataFrame:
     """Files with context and ``error_type`` (NULL for files that may be ingested).
 
     Checks run in order and the first failure wins: scanner support, size,
-    then the content checks of the file's scanner type. Content is handed to
-    the parser only for supported files within the size limit.
+    then the content checks of the scanner's file format, which ``formats`` gives
+    for every supported scanner type. Content is handed to the parser only for
+    supported files within the size limit.
     """
     ctx = with_context(files, sources)
-    supported = F.col("scanner_type").isin(*SUPPORTED_SCANNERS)
+    file_format = F.create_map(*[F.lit(x) for pair in formats.items() for x in pair])[F.col("scanner_type")]
+    supported = file_format.isNotNull()
     small = F.col("length") <= F.lit(MAX_FILE_BYTES)
     content_check = _content_problem(F.when(supported & small, F.col("content")),
-                                     F.when(supported & small, F.col("scanner_type")))
+                                     F.when(supported & small, file_format))
     return ctx.withColumn(
         "error_type",
-        F.when(~supported | F.col("scanner_type").isNull(), F.lit("unsupported_scanner"))
+        F.when(~supported, F.lit("unsupported_scanner"))
         .when(~small, F.lit("file_too_large"))
         .otherwise(content_check))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 EVENT_LOG = "exposure_events"
 CURRENT_STATE = "exposures_current"
 SCAN_FILES = "scan_files"
+RESCAN_FILES = "rescan_files"
 SCAN_SOURCES = "scan_sources"
 MAC_PREFIXES = "mac_prefixes"
 EVENT_FEED = "event_feed"

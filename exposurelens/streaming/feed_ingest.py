@@ -2,14 +2,14 @@
 
 Feed lines (``source_file, line_no, received_at, body``) are read with the
 streaming file source from a landing table, and every micro-batch runs the
-feed ingest (:func:`exposurelens.plans.ingest.ingest_feed_batch`) under the
-micro-batch ID: lines are validated, valid events not yet logged are appended
+feed ingest (:func:`exposurelens.plans.ingest.ingest_feed_batch`) under a name of
+its own: lines are validated, valid events not yet logged are appended
 to the event log, and the keys they touch are folded into current state. A
-committed micro-batch that is replayed after a restart changes nothing, and a
-half-done one is redone, overwriting its own output.
+committed micro-batch that is replayed after a restart changes nothing, and what
+a half-done one left is never read.
 
-The verdict of every line (accepted, or the list of reasons) is written per
-micro-batch beside the store.
+The verdict of every line (accepted, or the list of reasons) is committed with its
+micro-batch.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans.ingest import INGEST_TIME, fresh_store, ingest_feed_batch
-from ..plans.store import ExposureStore
+from ..plans.store import FEED_VERDICTS, ExposureStore
 from ..sources.tables import EVENT_FEED, read_table, stream_path
 
 
@@ -38,10 +38,7 @@ def start_feed_ingest(lines: DataFrame, store: ExposureStore, checkpoint: str, *
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         stamp = ingest_time or datetime.now().astimezone()
-        origin = f"{checkpoint}#{batch_id}"
-        number = store.batch_number(origin)
-        verdicts = ingest_feed_batch(store, batch, number, stamp, origin)
-        verdicts.write.mode("overwrite").parquet(f"{store.root}/feed_verdicts/batch={number}")
+        ingest_feed_batch(store, batch, stamp, f"{checkpoint}#{batch_id}")
 
     writer = (lines.writeStream.foreachBatch(ingest_batch)
               .option("checkpointLocation", checkpoint))
@@ -51,7 +48,7 @@ def start_feed_ingest(lines: DataFrame, store: ExposureStore, checkpoint: str, *
 
 def feed_verdicts(store: ExposureStore) -> DataFrame:
     """The verdict of every feed line the stream has ingested so far."""
-    return store.spark.read.parquet(f"{store.root}/feed_verdicts").drop("batch")
+    return store.written(FEED_VERDICTS)
 
 
 def stream_feed_ingest(spark: SparkSession, source: str, *,

@@ -3,13 +3,13 @@
 Files are read with the streaming file source, either straight from the
 watched scan folders (``binaryFile``, recursive) or from a landing table of
 scan-file rows. Every micro-batch runs the batch ingest
-(:func:`exposurelens.plans.ingest.ingest_scan_batch`) under the micro-batch ID:
+(:func:`exposurelens.plans.ingest.ingest_scan_batch`) under a name of its own:
 
 * a micro-batch that was already committed to the store is skipped, so a
   restarted query that replays its last batch changes nothing;
-* a micro-batch that failed half-way is redone: it overwrites its own event
-  folder and current-state snapshot, and the event IDs are deterministic;
-* the per-file summary of each micro-batch is written beside the store.
+* a micro-batch that failed half-way is redone, and what it left is never read;
+* several streams can share a store: each commits on top of the others;
+* the per-file summary of each micro-batch is committed with it.
 
 State lives in the store (the event log and the current-state snapshots), so
 the stream itself needs no watermark and no state store.
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.ingest import INGEST_TIME, fresh_store, ingest_scan_batch
-from ..plans.store import ExposureStore
+from ..plans.store import FILE_SUMMARIES, ExposureStore
 from ..sources.tables import (MAC_PREFIXES, SCAN_FILES, SCAN_SOURCES, read_table,
                               stream_path)
 
@@ -59,11 +59,7 @@ def start_scan_ingest(files: DataFrame, store: ExposureStore, sources: DataFrame
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         stamp = ingest_time or datetime.now().astimezone()
-        origin = f"{checkpoint}#{batch_id}"
-        number = store.batch_number(origin)
-        if not store.is_committed(number):
-            summary = ingest_scan_batch(store, batch, sources, prefixes, number, stamp, origin=origin)
-            summary.write.mode("overwrite").parquet(f"{store.root}/file_summaries/batch={number}")
+        ingest_scan_batch(store, batch, sources, prefixes, stamp, origin=f"{checkpoint}#{batch_id}")
 
     writer = (files.writeStream.foreachBatch(ingest_batch)
               .option("checkpointLocation", checkpoint))
@@ -73,7 +69,7 @@ def start_scan_ingest(files: DataFrame, store: ExposureStore, sources: DataFrame
 
 def file_summaries(store: ExposureStore) -> DataFrame:
     """Per-file outcome of every micro-batch written so far."""
-    return store.spark.read.parquet(f"{store.root}/file_summaries")
+    return store.written(FILE_SUMMARIES)
 
 
 def stream_scan_ingest(spark: SparkSession, source: str, *,
@@ -86,7 +82,7 @@ def stream_scan_ingest(spark: SparkSession, source: str, *,
                               read_table(spark, source, MAC_PREFIXES),
                               f"{store.root}/stream-checkpoint", ingest_time=ingest_time)
     query.awaitTermination()
-    return file_summaries(store).drop("batch").orderBy("path")
+    return file_summaries(store).orderBy("path")
 
 
 def read_batch_records(store: ExposureStore) -> DataFrame:

@@ -145,6 +145,17 @@ def test_repeated_json_keys_lose_no_finding(spark):
     assert obs.count() == 2
 
 
+def test_odd_values_lose_no_finding(spark):
+    """Deep nesting, endless numbers and tags as one text leave the findings beside them readable."""
+    findings = [json.dumps(f) for f in NUCLEI_FINDINGS[:3]]
+    findings[0] = findings[0][:-1] + ', "extra": ' + "[" * 1500 + '"]"' + "]" * 1500 + "}"
+    findings[1] = findings[1][:-1] + ', "a": -' + "7" * 1500 + 'e5, "b": 0.' + "3" * 1500 + "}"
+    findings[2] = findings[2].replace('["k8s"]', '"misc, K8s"')
+    obs = _observations(spark, {"/scans/office-1/nuclei/run-4.json": f"[{','.join(findings)}]".encode()})
+    rows = {r["template_id"]: (r["dst_port"], r["exposure_class"], r["severity"], r["errors"]) for r in obs.collect()}
+    assert rows == {t: (*case[3:], []) for t, case in list(NUCLEI_CASES.items())[:3]}
+
+
 def test_nuclei_repeated_findings_merge(spark):
     url = "tcp://10.9.0.30:6379"
     findings = [_finding("redis-a", "high", ["redis", "cache"], url, "network"),
@@ -176,7 +187,12 @@ SCREEN_CASES = {
     "/scans/office-1/nmap/expansion.xml": (
         b'<!DOCTYPE nmaprun [<!ENTITY a "' + b"x" * 50_000 + b'"><!ENTITY b "' + b"&a;" * 900
         + b'">]><nmaprun args="' + b"&b;" * 20 + b'"/>', "forbidden_entity"),
-    "/scans/office-1/nuclei/nested.json": (b"[" * 200_000 + b"]" * 200_000, "too_deep"),
+    "/scans/office-1/nuclei/nested.json": (b"[" * 200_000 + b"]" * 200_000, None),
+    "/scans/office-1/nuclei/nested-open.json": (b"[" * 200_000 + b"]" * 199_999, "malformed_json"),
+    "/scans/office-1/nuclei/nested-junk.json": (b"[" * 200_000 + b"1 2" + b"]" * 200_000, "malformed_json"),
+    "/scans/office-1/nuclei/nested-object.json": (b'{"[": ' * 90_000 + b"1" + b"}" * 90_000, "not_array"),
+    "/scans/office-1/nmap/cut-entity.xml": (
+        b'<!DOCTYPE nmaprun [<!ENTITY e "x">]><nmaprun><host>', "malformed_xml"),
     "/scans/office-1/nuclei/long-number.json": (b"[" + b"7" * 5_000 + b"]", None),
     "/scans/office-1/nmap/deep.xml": (
         ("<nmaprun>" + "<a>" * 51 + "</a>" * 51 + "</nmaprun>").encode(), "too_deep"),

@@ -114,27 +114,62 @@ def test_fold_touched_equals_full_fold(spark, small_dir):
 def test_scan_batch_replay_changes_nothing(spark, small_dir, scratch_dir):
     store = _store(spark, scratch_dir, small_dir, "replay")
     files, sources, prefixes = ingest._scan_inputs(spark, small_dir)
-    ingest.ingest_scan_batch(store, files, sources, prefixes, 0, T0)
+    ingest.ingest_scan_batch(store, files, sources, prefixes, T0, origin="first")
     events_once = spark_rows(store.events().select("event_id"))
     current_once = spark_rows(store.current())
     # The same batch again, then the same files as a new batch.
-    ingest.ingest_scan_batch(store, files, sources, prefixes, 0, T0)
-    ingest.ingest_scan_batch(store, files, sources, prefixes, 1, T0 + dt.timedelta(days=1))
+    assert ingest.ingest_scan_batch(store, files, sources, prefixes, T0, origin="first").count() == 0
+    ingest.ingest_scan_batch(store, files, sources, prefixes, T0 + dt.timedelta(days=1))
     assert_same_rows(spark_rows(store.events().select("event_id")), events_once)
     assert_same_rows(spark_rows(store.current()), current_once)
 
 
-def test_failed_batch_is_redone(spark, small_dir, scratch_dir):
-    """Events written by a batch that never committed are replaced when it runs again."""
+def test_failed_batch_loses_nothing(spark, small_dir, scratch_dir, monkeypatch):
+    """A scan batch fails before its commit, another batch follows, and the scan is redone."""
     files, sources, prefixes = ingest._scan_inputs(spark, small_dir)
-    clean = _store(spark, scratch_dir, small_dir, "clean")
-    ingest.ingest_scan_batch(clean, files, sources, prefixes, 0, T0)
-    broken = _store(spark, scratch_dir, small_dir, "broken")
-    partial = clean.spark.read.parquet(clean.events_path).drop("event_date", "batch")
-    broken.append_events(partial.limit(5), 0)
-    ingest.ingest_scan_batch(broken, files, sources, prefixes, 0, T0)
-    assert_same_rows(spark_rows(broken.current()), spark_rows(clean.current()))
-    assert_same_rows(spark_rows(broken.events()), spark_rows(clean.events()))
+    first = files.where("path like '%nmap%'")
+    broken = _store(spark, scratch_dir, None, "broken")
+    with monkeypatch.context() as patched:
+        patched.setattr(ExposureStore, "commit", lambda *_, **__: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ingest.ingest_scan_batch(broken, first, sources, prefixes, T0, ("nmap",), origin="scan")
+    assert broken.events().count() == broken.current().count() == 0
+    ingest.ingest_scan_batch(broken, files, sources, prefixes, T0, ("nuclei",))
+    between = broken.events().count()
+    summary = ingest.ingest_scan_batch(broken, first, sources, prefixes, T0, ("nmap",), origin="scan")
+    added = summary.agg(F.sum("events")).first()[0]
+    assert added > 0 and broken.events().count() == between + added
+    assert broken.events().select("event_id").distinct().count() == between + added
+
+
+def test_concurrent_batches_lose_nothing(spark, small_dir, scratch_dir, monkeypatch):
+    """A second writer commits while a batch is being written; both then count."""
+    feed = read_table(spark, small_dir, "event_feed")
+    halves = [feed.where(f"line_no % 2 = {i}") for i in (0, 1)]
+    store = _store(spark, scratch_dir, None, "shared")
+    commit = ExposureStore.commit
+    tried = []
+
+    def commit_second(self, attempt, *args, **kwargs):
+        tried.append(attempt)
+        if len(tried) == 1:  # the other writer is faster
+            ingest.ingest_feed_batch(store, halves[1], T0)
+        return commit(self, attempt, *args, **kwargs)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ExposureStore, "commit", commit_second)
+        ingest.ingest_feed_batch(store, halves[0], T0)
+    assert len(tried) == 3 and [r["batch_id"] for r in store.batches().orderBy("batch_id").collect()] == [0, 1]
+    valid = store.written("feed_verdicts").where("accepted").select("event_id").distinct()
+    assert_same_rows(spark_rows(store.events().select("event_id")), spark_rows(valid))
+    keys = ["office_id", "exposure_id"]
+    assert_same_rows(spark_rows(store.current().select(*keys)), spark_rows(store.events().select(*keys).distinct()))
+
+
+def test_folding_again_changes_nothing(spark, small_dir):
+    candidates = _candidates(spark, small_dir)
+    once = upsert.fold(_empty_current(spark), candidates).checkpoint()
+    assert_same_rows(spark_rows(upsert.fold(once, candidates)), spark_rows(once))
 
 
 def test_migration_runs_once(spark, sf_dir, scratch_dir):
@@ -239,7 +274,7 @@ def test_store_reports_read_only_their_days(spark, small_dir, scratch_dir, repor
     from exposurelens.sources.tables import ExposureTables
     store = _store(spark, scratch_dir, small_dir, "dated")
     files, sources, prefixes = ingest._scan_inputs(spark, small_dir)
-    ingest.ingest_scan_batch(store, files, sources, prefixes, 0, T0)
+    ingest.ingest_scan_batch(store, files, sources, prefixes, T0)
     func = getattr(fleet_reports, report, None) or getattr(office_reports, report)
     dated = store.tables()
     plain = ExposureTables(spark, None, {"exposure_events": store.events(),

@@ -71,7 +71,7 @@ def test_scan_stream_equals_one_batch(spark, small_dir, scratch_dir):
                              ingest_time=INGEST).awaitTermination()
     once = ExposureStore(spark, os.path.join(scratch_dir, f"scan-once-{uuid.uuid4().hex[:8]}"),
                          small_dir)
-    ingest.ingest_scan_batch(once, files, sources, prefixes, 0, INGEST)
+    ingest.ingest_scan_batch(once, files, sources, prefixes, INGEST)
     assert_same_rows(spark_rows(store.events()), spark_rows(once.events()))
     assert_same_rows(spark_rows(store.current()), spark_rows(once.current()))
     summaries = si.file_summaries(store)
@@ -85,7 +85,7 @@ def test_scan_stream_equals_one_batch(spark, small_dir, scratch_dir):
 
 def test_watched_folder_picks_up_new_files(spark, scratch_dir):
     """Files dropped into scanner folders are ingested once, by the folder stream."""
-    from .test_scan_parsing import NMAP_DOC, _prefixes
+    from .test_scan_parsing import NMAP_DOC, NMAP_PORTS, _prefixes
 
     root = os.path.join(scratch_dir, f"watched-{uuid.uuid4().hex[:8]}")
     nmap_dir = os.path.join(root, "office-1", "nmap")
@@ -106,14 +106,12 @@ def test_watched_folder_picks_up_new_files(spark, scratch_dir):
     with open(os.path.join(nmap_dir, "run-1.xml"), "w") as out:
         out.write(NMAP_DOC)
     run()
-    assert store.events().count() == 6
+    assert store.events().count() == len(NMAP_PORTS)
     with open(os.path.join(nmap_dir, "run-2.xml"), "w") as out:
-        out.write(NMAP_DOC.replace("192.168.1.100", "192.168.1.101")
-                  .replace("00:11:22:33:44:55", "00:11:22:33:44:56"))
+        out.write(NMAP_DOC.replace("10.20.30.40", "10.20.30.41").replace("02:AB:CD:00:10:20", "02:AB:CD:00:10:21"))
     run()
     run()
-    assert store.events().count() == 12
-    assert store.current().count() == 12
+    assert store.events().count() == store.current().count() == 2 * len(NMAP_PORTS)
     assert store.batches().count() == 2
 
 
@@ -135,7 +133,7 @@ def test_feed_stream_equals_one_batch(spark, small_dir, scratch_dir):
         fi.start_feed_ingest(lines, store, checkpoint, ingest_time=INGEST).awaitTermination()
     once = ExposureStore(spark, os.path.join(scratch_dir, f"feed-once-{uuid.uuid4().hex[:8]}"),
                          small_dir)
-    ingest.ingest_feed_batch(once, feed, 0, INGEST)
+    ingest.ingest_feed_batch(once, feed, INGEST)
     assert_same_rows(spark_rows(store.events()), spark_rows(once.events()))
     assert_same_rows(spark_rows(store.current()), spark_rows(once.current()))
     assert fi.feed_verdicts(store).count() == feed.count()
