@@ -21,7 +21,7 @@ Equal sets are one class from the start.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -29,10 +29,11 @@ import pyarrow as pa
 import xxhash
 from pyspark import StorageLevel
 from pyspark.core.broadcast import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from exposurelens.llm.links import components, only_ids, stored
+from exposurelens.llm.links import BROADCAST_IDS, components, stored
 
 REMEMBERED = 1_000_000
 #: A shingle is frequent if at least this share of all documents has it.
@@ -41,6 +42,8 @@ FREQUENT = 1 / 2000
 SHARED_POSTINGS, SMALL_SET = 3, 16
 #: Documents of one posting that are compared pair by pair at most.
 CROWD = 16
+#: Documents that one task compares with their pivot at most, about.
+GROUP = 1000
 ODD = 0x9E3779B97F4A7C15
 
 
@@ -178,11 +181,11 @@ def ngram_links(docs: DataFrame, words: int = 5, similarity: str = "0.8") -> Dat
 
     posted = docs.where("doc_id is not null").mapInArrow(post, "posting long, doc_id long, size int")
     posted = posted.persist(StorageLevel.DISK_ONLY)
-    pivots = (posted.groupBy("posting").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("times"))
-              .where("times > 1"))
+    pivots = (posted.groupBy("posting").agg(F.min(F.struct("doc_id", "size")).alias("p"), F.count("*").alias("times"))
+              .where("times > 1").select("posting", F.col("p.doc_id").alias("pivot"), F.col("p.size").alias("pivot_size")))
     shared = posted.join(pivots, "posting").persist(StorageLevel.DISK_ONLY)
     enough = F.count("*") >= F.when(F.min("size") < SMALL_SET, 1).otherwise(SHARED_POSTINGS)
-    star = (shared.where("doc_id != pivot").groupBy(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+    star = (shared.where((F.col("doc_id") != F.col("pivot")) & near(F.col("size"), F.col("pivot_size"), share)).groupBy(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
             .agg(enough.alias("enough")).where("enough").select("a", "b"))
 
     equal = (sets.where("doc_id is not null and digest is not null")
@@ -203,14 +206,22 @@ def ngram_links(docs: DataFrame, words: int = 5, similarity: str = "0.8") -> Dat
              .where("low != high").select("posting", "documents"))
     member = stored(member.join(spans, "posting"))
     shared.unpersist()
+    # Similar documents share SHARED_POSTINGS postings. Each may thus ignore all but one of these
+    # many, if both begin with the most crowded: the last one that they share is left to both.
+    spared = F.when(F.col("size") * share.numerator < SMALL_SET * share.denominator, 0).otherwise(SHARED_POSTINGS - 1)
+    crowds = F.count_if(F.col("documents") > CROWD)
+    by_crowd = Window.partitionBy("doc_id").orderBy(F.desc("documents"), "posting")
+    member = member.withColumn("place", F.row_number().over(by_crowd)).withColumn("spared", spared) \
+        .withColumn("crowds", F.least(crowds.over(Window.partitionBy("doc_id")), "spared"))
     few = member.where(F.col("documents") <= CROWD)
     across = (few.alias("l").join(few.alias("r"), F.expr("l.posting = r.posting and l.doc_id < r.doc_id "
                                                          "and l.component != r.component"))
               .where(near(F.col("l.size"), F.col("r.size"), share))
               .groupBy(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"))
-              .agg((F.count("*") >= F.when(F.min(F.least("l.size", "r.size")) < SMALL_SET, 1)
-                    .otherwise(SHARED_POSTINGS)).alias("enough")).where("enough").select("a", "b"))
-    crowded = (member.where((F.col("documents") > CROWD) & (F.col("doc_id") != F.col("pivot")))
+              .agg((F.count("*") + F.min(F.least("l.crowds", "r.crowds"))
+                    >= F.when(F.min(F.least("l.size", "r.size")) < SMALL_SET, 1).otherwise(SHARED_POSTINGS))
+                   .alias("enough")).where("enough").select("a", "b"))
+    crowded = (member.where((F.col("documents") > CROWD) & (F.col("place") > F.col("spared")) & (F.col("doc_id") != F.col("pivot")))
                .select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"), "component").distinct())
     across = (across.union(sharing_changes(docs, stored(crowded), words, share, known)).distinct()
               .join(star, ["a", "b"], "left_anti"))
@@ -237,12 +248,10 @@ def sharing_changes(docs: DataFrame, pairs: DataFrame, words: int, share: Fracti
     """
     less, more = share.denominator - share.numerator, share.denominator + share.numerator
 
-    @F.arrow_udf("n long, early array<long>")
-    def changes(pivots: pa.Array, others: pa.Array) -> pa.Array:
+    def changes(pivot: np.ndarray, other: np.ndarray) -> dict | None:
         """How many there are, then the first: added shingles, rare ones before frequent ones, then
         removed ones, where few documents lack a frequent one."""
         hashes, times = frequent.value
-        numbers, early = [], []
 
         def by_times(shingles: np.ndarray, sign: int) -> np.ndarray:
             found = np.zeros(len(shingles), np.int64)
@@ -250,20 +259,14 @@ def sharing_changes(docs: DataFrame, pairs: DataFrame, words: int, share: Fracti
             found[common] = times[np.searchsorted(hashes, shingles[common])]
             return shingles[np.argsort(sign * found, kind="stable")]
 
-        for pivot, other in zip(pivots, others):
-            pivot, other = np.frombuffer(pivot.as_py(), np.uint64), np.frombuffer(other.as_py(), np.uint64)
-            added, removed = other[~among(other, pivot)], pivot[~among(pivot, other)]
-            # A similar set differs in so many shingles at most; the next change is shared.
-            enough = len(other) * less // share.numerator + 1
-            numbers.append(len(added) + len(removed))
-            early.append(np.concatenate([by_times(added, 1), by_times(removed, -1)])[:enough].view(np.int64))
-        return pa.StructArray.from_arrays([pa.array(numbers, pa.int64()), pa.array(early, pa.list_(pa.int64()))],
-                                          names=["n", "early"])
-
-    early = (with_sets(docs, pairs, words)
-             .select("a", "b", "component", (F.octet_length("b_set") / 8).cast("long").alias("size"),
-                     changes("a_set", "b_set").alias("changes"))
-             .select("a", "b", "component", "size", "changes.n", F.posexplode("changes.early").alias("before", "change"))
+        added, removed = other[~among(other, pivot)], pivot[~among(pivot, other)]
+        # A similar set differs in so many shingles at most; the next change is shared.
+        enough = len(other) * less // share.numerator + 1
+        early = np.concatenate([by_times(added, 1), by_times(removed, -1)])[:enough].view(np.int64)
+        return {"size": len(other), "n": len(added) + len(removed), "early": early.tolist()}
+
+    found = beside_pivots(docs, pairs.select("a", "b"), words, changes, "size long, n long, early array<long>")
+    early = (found.join(pairs, ["a", "b"]).select("a", "b", "component", "size", "n", F.posexplode("early").alias("before", "change"))
              .persist(StorageLevel.DISK_ONLY))
     has_to_share = f"(l.n + r.n) * {more} - (l.size + r.size) * {less}"  # times 2 * more
     after = lambda side: F.expr(f"({side}.n - {side}.before) * {2 * more} >= {has_to_share}")
@@ -275,31 +278,51 @@ def sharing_changes(docs: DataFrame, pairs: DataFrame, words: int, share: Fracti
     return found
 
 
-def with_sets(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """``pairs`` (a, b) with the shingle sets of both documents, a_set and b_set."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def beside_pivots(docs: DataFrame, pairs: DataFrame, words: int,
+                  compare: Callable[[np.ndarray, np.ndarray], dict | None], schema: str) -> DataFrame:
+    """``compare(set of a, set of b)`` for each of the ``pairs`` (a, b, stored), without those where it is None.
 
-    @F.arrow_udf("binary")
-    def set_of(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(t.as_py(), words).tobytes() for t in texts], pa.binary())
+    Texts travel, not their sets, which take more room. Each pivot a is sent once to every group of
+    its documents b, and its documents follow it one by one, so no task holds more than two sets.
+    """
+    size = pairs.groupBy("a").agg(F.count("*").alias("others"))
+    grouped = (pairs.join(size, "a")
+               .withColumn("part", F.pmod(F.xxhash64("b"), F.ceil(F.col("others") / GROUP))).select("a", "b", "part"))
+    sent = stored(grouped.select("a", "part", F.col("b").alias("doc_id"))
+                  .union(grouped.select("a", "part", F.col("a").alias("doc_id"))).distinct())
+    few = sent.count() <= BROADCAST_IDS // 2
+    texts = (docs.join(F.broadcast(sent) if few else sent, "doc_id").select("a", "part", "doc_id", "text")
+             .repartition("a", "part").sortWithinPartitions("a", "part", F.col("doc_id") != F.col("a"), "doc_id"))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pivots: dict[int, list[np.ndarray]] = {}  # several sets where rows repeat the pivot's id
+        open_group = None
+        for batch in batches:
+            rows = []
+            for a, part, doc, text in zip(*[batch.column(i) for i in range(4)]):
+                a, doc, group = a.as_py(), doc.as_py(), (a.as_py(), part.as_py())
+                if group != open_group:
+                    open_group, pivots = group, {a: []}
+                shingles = shingle_set(text.as_py(), words)
+                if doc == a:
+                    pivots[a].append(shingles)
+                    continue
+                for pivot in pivots[a]:
+                    result = compare(pivot, shingles)
+                    if result is not None:
+                        rows.append({"a": a, "b": doc, **result})
+            yield pa.RecordBatch.from_pylist(rows, schema=kind)
 
-    # Kept on the executors' disks: lost ones are computed again.
-    sets = (only_ids(docs, stored(ids), "doc_id").select("doc_id", set_of("text").alias("shingles"))
-            .persist(StorageLevel.DISK_ONLY))
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
-    return pairs.join(side("a"), "a").join(side("b"), "b")
+    full = f"a long, b long, {schema}" if schema else "a long, b long"
+    kind = to_arrow_schema(docs.sparkSession.createDataFrame([], full).schema)
+    return texts.mapInArrow(compared, full)
 
 
 def verified(docs: DataFrame, pairs: DataFrame, words: int, share: Fraction) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
 
-    @F.arrow_udf("boolean")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(left, right):
-            a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(both * share.denominator >= (len(a) + len(b) - both) * share.numerator)
-        return pa.array(out, pa.bool_())
+    def similar(left: np.ndarray, right: np.ndarray) -> dict | None:
+        both = int(among(right, left).sum())
+        return {} if both * share.denominator >= (len(left) + len(right) - both) * share.numerator else None
 
-    return stored(with_sets(docs, pairs, words).where(similar("a_set", "b_set")).select("a", "b").distinct())
+    return stored(beside_pivots(docs, pairs, words, similar, "").distinct())
