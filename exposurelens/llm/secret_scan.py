@@ -14,6 +14,8 @@ report or mask what was found; only counts are gathered in between.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,31 @@ LEVELS = (0.001, 0.01, 0.05, 0.1, 0.2, 0.5)
 FALSE_SHARE = 0.05
 
 SPANS = "array<struct<start: int, kind: int, end: int, value: string>>"
+#: Lists are built in parts of this size, because every append copies the part.
+PART = 512
+
+
+def parts_of(values: Column) -> Column:
+    """The array ``values``, cut into arrays of at most PART."""
+    last = lambda v: F.floor(F.greatest(F.size(v) - 1, F.lit(0)) / PART).cast("int")
+    return let(values, lambda v: F.transform(F.sequence(F.lit(0), last(v)), lambda i: F.slice(v, i * PART + 1, PART)))
+
+
+def running_spans(values: Column, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """All spans that ``step(number, value)`` returns beside the number for the next value, from 0."""
+    empty = F.array().cast(SPANS)
+    state = lambda number, out: F.struct(number.alias("number"), out.alias("out"))
+
+    def add(before: Column, value: Column) -> Column:
+        number, out = step(before["number"], value)
+        return state(number, F.concat(before["out"], out))
+
+    def add_part(before: Column, part: Column) -> Column:
+        return let(F.aggregate(part, state(before["number"], empty), add),
+                   lambda after: state(after["number"], F.concat(before["out"], F.array(after["out"]))))
+
+    return F.aggregate(parts_of(values), state(F.lit(0), F.array().cast(f"array<{SPANS}>")), add_part,
+                       lambda after: F.flatten(after["out"]))
 
 
 def spans(text: Column, form: str, kind: int) -> Column:
@@ -46,16 +73,32 @@ def spans(text: Column, form: str, kind: int) -> Column:
     found = F.regexp_extract_all(text, F.lit(form), F.lit(0))
     pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("gap"), found.alias("match"))
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["gap"])
         end = start + F.length(pair["match"])
-        new = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                       pair["match"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(new)).alias("spans"))
+        return end, F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
+                                     pair["match"].alias("value")))
+
+    return F.when(text.rlike(form), running_spans(pairs, step)).otherwise(F.array().cast(SPANS))
+
+
+def apart(strings: Column, known: Column) -> Column:
+    """The spans among ``strings``, of the last kind and apart from each other, that overlap none ``known``.
+
+    In one order by start, a known span that begins before a string reaches into it if the
+    furthest end so far does; one that begins inside it comes right after it.
+    """
+    last = len(KINDS) - 1
+
+    def step(reached: Column, pair: Column) -> tuple[Column, Column]:
+        span, then = pair["span"], pair["then"]
+        free = (span["kind"] == last) & (reached <= span["start"]) & (then.isNull() | (then["start"] >= span["end"]))
+        return (F.when(span["kind"] == last, reached).otherwise(F.greatest(reached, span["end"])),
+                F.when(free, F.array(span)).otherwise(F.array().cast(SPANS)))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    all_spans = F.aggregate(pairs, empty, step, lambda state: state["spans"])
-    return F.when(text.rlike(form), all_spans).otherwise(F.array().cast(SPANS))
+    pairs = lambda spans: F.arrays_zip(spans.alias("span"), F.slice(spans, 2, F.size(spans)).alias("then"))
+    return F.when(F.size(known) == 0, strings).otherwise(
+        running_spans(let(F.array_sort(F.concat(known, strings)), pairs), step))
 
 
 def upper_tail(z: Column) -> Column:
@@ -118,9 +161,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     value_length = lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2))
     known = F.concat(F.filter(spans(text, ASSIGN, 0), lambda s: value_length(s) >= LEAST_VALUE),
                      spans(text, ACCESS, 1), spans(text, HEX, 2))
-    kept = [c for c in docs.columns if c.lower() not in ("secrets", "known_secrets", "long_strings")]
-    rows = docs.select(*kept, known.alias("known_secrets"), spans(text, RANDOM, 3).alias("long_strings"))
-    apart = lambda s: ~F.exists("known_secrets", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+    kept = [c for c in docs.columns if c.lower() not in ("secrets", "found_secrets")]
 
     def tested(s: Column) -> Column:
         alphabet = F.coalesce(*(F.when(s["value"].rlike(form), F.lit(letters)) for form, letters in ENCODINGS.items()))
@@ -129,24 +170,40 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         return F.struct(s.alias("span"), kind.alias("length_class"),
                         F.coalesce(randomness(s["value"], alphabet), F.lit(0.0)).alias("p"))
 
-    rows = rows.withColumn("long_strings", F.transform(F.filter("long_strings", apart), tested))
+    # One column, so that no later step finds the known spans anew for each string.
+    found = let(known, lambda k: F.struct(k.alias("known"), F.transform(apart(spans(text, RANDOM, 3), k), tested).alias("strings")))
+    rows = docs.select(*kept, found.alias("found_secrets"))
     # One row for each length class, whatever the number of strings.
     above = [F.count_if(F.col("s.p") > level).alias(f"above_{i}") for i, level in enumerate(LEVELS)]
-    counts = rows.select(F.explode("long_strings").alias("s")).groupBy("s.length_class").agg(*above).collect()
+    counts = rows.select(F.explode("found_secrets.strings").alias("s")).groupBy("s.length_class").agg(*above).collect()
     limits = {row["length_class"]: least_p_value([row[f"above_{i}"] for i in range(len(LEVELS))]) for row in counts}
     limits = F.array(*(F.lit(limits.get(kind, 1.0)) for kind in range(len(LENGTH_CLASSES) + 1)))
-    added = F.transform(F.filter("long_strings", lambda s: s["p"] > F.get(limits, s["length_class"])), lambda s: s["span"])
-    return rows.select(*kept, F.array_sort(F.concat("known_secrets", added)).alias("secrets"))
+    likely = lambda strings: F.filter(strings, lambda s: s["p"] > F.get(limits, s["length_class"]))
+    listed = let(F.col("found_secrets"), lambda found: F.array_sort(
+        F.concat(found["known"], F.transform(likely(found["strings"]), lambda s: s["span"]))))
+    return rows.select(*kept, listed.alias("secrets"))
 
 
 def masked(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
     """``text`` with every stretch that ``secrets`` cover replaced by ``mask``."""
-    def step(state: Column, span: Column) -> Column:
-        piece = F.when(span["start"] < state["at"], F.lit("")).otherwise(
-            F.concat(F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(mask)))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.concat(state["parts"], F.array(piece)).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(secrets) == 0, text).otherwise(F.aggregate(secrets, start, step, rest))
+    state = lambda at, pieces: F.struct(at.alias("at"), pieces.alias("pieces"))
+    none = F.array().cast("array<string>")
+
+    def add_part(before: Column, part: Column) -> Column:
+        """Cut the stretch of text that a part of the spans needs out once: positions are counted from its start."""
+        end = F.array_max(F.transform(part, lambda span: span["end"]))
+        stretch = F.struct(F.substring(text, before["at"] + 1, end - before["at"]).alias("text"), before["at"].alias("start"))
+
+        def pieces(stretch: Column) -> Column:
+            def add(before: Column, span: Column) -> Column:
+                piece = F.when(span["start"] < before["at"], F.lit("")).otherwise(F.concat(F.substring(
+                    stretch["text"], before["at"] - stretch["start"] + 1, span["start"] - before["at"]), F.lit(mask)))
+                return state(F.greatest(before["at"], span["end"]), F.concat(before["pieces"], F.array(piece)))
+            return F.aggregate(part, state(stretch["start"], none), add)
+
+        return let(let(stretch, pieces), lambda after: state(
+            after["at"], F.concat(before["pieces"], F.array(F.array_join(after["pieces"], "")))))
+
+    rest = lambda after: F.concat(F.array_join(after["pieces"], ""), F.substring(text, after["at"] + 1, F.length(text)))
+    return F.when(F.size(secrets) == 0, text).otherwise(
+        F.aggregate(parts_of(secrets), state(F.lit(0), none), add_part, rest))
