@@ -40,6 +40,7 @@ REMEMBERED = 1_000_000
 FREQUENT = 1 / 2000
 #: Postings that similar sets share at least, unless one has fewer than SMALL_SET shingles.
 SHARED_POSTINGS, SMALL_SET = 3, 16
+LEAST_SIMILARITY = Fraction("0.7")
 #: Documents of one posting that are compared pair by pair at most.
 CROWD = 16
 #: Documents that one task compares with their pivot at most, about.
@@ -107,13 +108,16 @@ def ngram_links(docs: DataFrame, words: int = 5, similarity: str = "0.8") -> Dat
     """One row per document of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
 
     Documents link if the Jaccard similarity of their sets of ``words``-word shingles is at least
-    ``similarity`` (a decimal as text, compared exactly). ``component_id`` is the smallest doc_id
+    ``similarity`` (a decimal as text, compared exactly; from 0.7 to 1, since less similar sets may
+    share too few postings to meet). ``component_id`` is the smallest doc_id
     reachable by links. Texts without words (null, empty, white space) have 0 shingles and link
     with nothing. Rows without doc_id are returned with a null component. Rows that repeat an id
     are returned each; all their links count. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     share = Fraction(similarity)
+    if not LEAST_SIMILARITY <= share <= 1:
+        raise ValueError(f"similarity must be from {float(LEAST_SIMILARITY)} to 1, not {similarity}")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each document's set size and digest, then the shingles frequent in this task."""
