@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import identity, rules, scoring
 from ..functions.measures import AS_OF, ts_lit
+from ..functions.stages import materialized
 from ..operators import upsert
 from ..schema import CANONICAL_EVENT_DDL, CURRENT_STATE_COLUMNS, EVENT_LOG_COLUMNS, JSON_OPTIONS
 from ..session import shared_dir
@@ -36,14 +37,17 @@ def reclassified(current: DataFrame, events: DataFrame, class_rule: ClassRule) -
     stated = current.where("scanner_type = 'nmap'").select(
         *KEYS, *facts, F.col("service_name").alias("name"), F.col("service_product").alias("product"),
         F.col("service_bind_scope").alias("bind_scope"))
-    last = F.max_by(F.struct(*facts, service.alias("service")), F.struct("timestamp", "event_id"))
+    last = F.max_by(F.struct(*facts, "service_json"), F.struct("timestamp", "event_id"))
     logged = (events.where("scanner_type = 'nmap'").join(current.select(*KEYS), KEYS, "left_anti")
-              .groupBy(*KEYS).agg(last.alias("e")).select(*KEYS, *[f"e.{f}" for f in facts], "e.service.*"))
+              .groupBy(*KEYS).agg(last.alias("e")).select(*KEYS, "e.*"))
+    logged = materialized(logged, service.alias("service")).select(*KEYS, *facts, "service.*")
     c = F.col
-    found = stated.unionByName(logged).withColumn("new_class", class_rule(c("dst_port"), c("name"), c("product")))
-    found = found.withColumn("new_severity", scoring.nmap_severity(c("new_class"), c("product")))
-    found = found.withColumn("new_risk", scoring.risk_score(
-        c("new_severity"), c("bind_scope"), rules.data_classes(c("name"), c("product"))))
+    # Each rule runs once per exposure, however many later ones read its result.
+    found = materialized(stated.unionByName(logged),
+                         class_rule(c("dst_port"), c("name"), c("product")).alias("new_class"),
+                         rules.data_classes(c("name"), c("product")).alias("data_classes"))
+    found = materialized(found, scoring.nmap_severity(c("new_class"), c("product")).alias("new_severity"))
+    found = materialized(found, scoring.risk_score(c("new_severity"), c("bind_scope"), c("data_classes")).alias("new_risk"))
     moved_id = identity.exposure_id(c("office_id"), c("asset_id"), c("dst_ip"), c("dst_port"), c("protocol"), c("new_class"))
     moved = c("new_class") != c("exposure_class")
     differs = moved | ~c("new_severity").eqNullSafe(c("severity")) | ~c("new_risk").eqNullSafe(c("risk_score"))
@@ -61,8 +65,9 @@ def _replaced(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
 def rewritten_events(events: DataFrame, plan: DataFrame) -> DataFrame:
     """The log with planned exposures renamed and rescored, in the stored payload too."""
-    changed = _replaced(events, plan)
-    payload = F.from_json("raw_payload_json", CANONICAL_EVENT_DDL)
+    # Parsed once per event: a struct rebuilt from the text would parse it again for every field.
+    changed = materialized(_replaced(events, plan), F.from_json("raw_payload_json", CANONICAL_EVENT_DDL).alias("payload"))
+    payload = F.col("payload")
     for path, column in {"exposure.id": "exposure_id", "exposure.class": "exposure_class",
                          "event.severity": "severity", "event.risk_score": "risk_score"}.items():
         payload = payload.withField(path, F.col(column))

@@ -291,3 +291,13 @@ def test_rejected_feed_lines_agree_with_ingest(spark, sf_dir):
                      spark_rows(verdicts.select("source_file", "line_no", "errors")))
     assert rejected.where(F.size("errors") == 0).count() == 0
     assert rejected.count() > 0
+
+
+def test_event_files_grow_with_rows_not_with_tasks(spark, small_dir, scratch_dir):
+    store = ExposureStore(spark, f"{scratch_dir}/files-{uuid.uuid4().hex}")
+    events = spark.read.parquet(f"{small_dir}/exposure_events.parquet")
+    attempt = store.begin()
+    store.append_events(events.repartition(6), attempt)
+    written = spark.read.parquet(store.attempt_path("exposure_events", attempt))
+    assert written.count() == events.count()
+    assert len(written.inputFiles()) == written.select("event_date").distinct().count()
