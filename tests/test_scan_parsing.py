@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -266,3 +268,13 @@ def test_tag_first_rule_order(spark):
         rules.nuclei_class(F.col("template"), F.col("tags"), F.lit(""), F.lit(8443))
         .alias("current")).first()
     assert (row["by_tags"], row["current"]) == ("container_api_exposed", "debug_port_exposed")
+
+
+def test_screening_holds_one_file_of_a_batch_at_a_time():
+    files = pa.array([b'["' + b"x" * 1_000_000 + b'"]'] * 40 + [None, b"{}"])
+    tracemalloc.start()
+    found = sf._content_problem.func(files, pa.array(["json_array"] * 42)).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [None] * 41 + ["not_array"]
+    assert peak < 8_000_000
