@@ -278,3 +278,18 @@ def test_screening_holds_one_file_of_a_batch_at_a_time():
     tracemalloc.stop()
     assert found == [None] * 41 + ["not_array"]
     assert peak < 8_000_000
+
+
+def test_python_gets_few_contents_at_a_time(spark):
+    files = spark.createDataFrame([("/scans/a/1.xml", dt.datetime(2025, 1, 1), 1, b"x")],
+                                  "path string, modification_time timestamp, length bigint, content binary")
+    sources = spark.createDataFrame([], "folder string, office_id string, office_name string, region string, "
+                                        "network_zone string, scanner_id string, scanner_type string")
+    sf.screen(files, sources)
+
+    @F.arrow_udf("int")
+    def batch_size(content: pa.Array) -> pa.Array:
+        return pa.array([len(content)] * len(content), pa.int32())
+
+    contents = spark.range(0, 20, 1, 1).select(F.expr("repeat(string(id % 10), 1000000)").alias("content"))
+    assert contents.select(batch_size("content").alias("n")).agg(F.max("n")).first()[0] <= 6
