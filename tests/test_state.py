@@ -301,3 +301,13 @@ def test_event_files_grow_with_rows_not_with_tasks(spark, small_dir, scratch_dir
     written = spark.read.parquet(store.attempt_path("exposure_events", attempt))
     assert written.count() == events.count()
     assert len(written.inputFiles()) == written.select("event_date").distinct().count()
+
+
+def test_scan_files_of_one_part_are_parsed_by_many_tasks(spark, small_dir, scratch_dir, monkeypatch):
+    tasks, route = [], ingest.ob.route
+    monkeypatch.setattr(ingest.ob, "route", lambda accepted, *rest: (
+        tasks.append(accepted.rdd.getNumPartitions()), route(accepted, *rest))[1])
+    store = ExposureStore(spark, os.path.join(scratch_dir, f"dealt-{uuid.uuid4().hex}"))
+    files, sources, prefixes = ingest._scan_inputs(spark, small_dir)
+    ingest.ingest_scan_batch(store, files.coalesce(1), sources, prefixes, ingest.INGEST_TIME)
+    assert tasks[0] > spark.sparkContext.defaultParallelism
