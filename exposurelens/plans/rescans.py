@@ -17,6 +17,7 @@ from ..operators.components import connected
 from ..operators.observations import port_observations
 from ..session import shared_dir
 from ..sources import nmap
+from ..sources.scan_files import dealt_evenly
 from ..sources.tables import MAC_PREFIXES, RESCAN_FILES, SCAN_FILES, SCAN_SOURCES, read_table
 from .ingest import INGEST_TIME, fresh_store, log_observations, with_events
 from .store import ExposureStore
@@ -32,7 +33,7 @@ def scanned_hosts(spark: SparkSession, source: str) -> DataFrame:
     shared_dir(spark)
     files = read_table(spark, source, SCAN_FILES).unionByName(read_table(spark, source, RESCAN_FILES))
     accepted = nmap.accepted_nmap_files(files, read_table(spark, source, SCAN_SOURCES))
-    hosts = nmap.host_rows(accepted.withColumn("file_hash", F.sha2("content", 256)))
+    hosts = nmap.host_rows(dealt_evenly(accepted.withColumn("file_hash", F.sha2("content", 256))))
     return hosts.withColumn("event_time", F.coalesce("event_time", "modification_time")).checkpoint()
 
 

@@ -132,3 +132,7 @@ def test_median_of_large_and_odd_groups(spark):
     found = with_median(table.select("kind").distinct(), table, ["kind"], F.col("size"), "middle").collect()
     exact = table.groupBy("kind").agg(F.percentile("size", 0.5)).collect()
     assert_same_rows([tuple(r) for r in found], [tuple(r) for r in exact])
+
+
+def test_hosts_of_all_files_are_spread_over_many_tasks(spark, small_dir):
+    assert rescans.scanned_hosts(spark, small_dir).rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
